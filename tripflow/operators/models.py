@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.zones import bounded_broadcast
+from tripflow.operators.zones import BROADCAST_ROW_LIMIT, bounded_broadcast
 from tripflow.session import checkpoint_root
 
 _N = F.count(F.lit(1))
@@ -34,30 +34,43 @@ def _flow_edges(processed: DataFrame) -> DataFrame:
 
 
 def zone_flow_rank(processed: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
-                   max_iter: int = 400, check_every: int = 10) -> DataFrame:
+                   max_iter: int = 500, check_every: int = 10, max_nodes: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Stationary rank of each zone in the trip-weighted flow graph.
 
     With uniform teleport and dangling mass spread uniformly, the rank is
     proportional to x = 1 + d * P^T x, where P holds each zone's outgoing trip
-    shares; x is found by power iteration over the edge list and normalised to
-    sum to 1.  Each step is one join of the node values to the edges and one
-    aggregation; the lineage is cut with a reliable checkpoint every
-    `check_every` steps, where convergence is also tested.
+    shares; x is found by power iteration and normalised to sum to 1.
+
+    The edge list is aggregated once, hash-partitioned by destination and
+    checkpointed.  Each step joins the node values (one row per zone, broadcast
+    when the node count is within `max_nodes`) to the edges on the source and
+    sums by destination, which the edge partitioning already satisfies, so a
+    step runs without any shuffle.  Every `check_every` steps the values are
+    checkpointed, cutting the lineage, and convergence is tested.
     """
     spark = processed.sparkSession
     checkpoint_root(spark)
     edges = _flow_edges(processed)
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     edges = (edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-             .checkpoint())
+             .repartition("dst").checkpoint())
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
              .distinct().checkpoint())
-    x = nodes.select("node", F.lit(1.0).alias("x"))
+    n_nodes = nodes.count()
+    small = n_nodes <= max_nodes
+
+    def step(x: DataFrame) -> DataFrame:
+        values = x.select(F.col("node").alias("src"), F.col("x").alias("_x"))
+        values = F.broadcast(values) if small else values
+        return (edges.join(values, "src", "left")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("p") * F.coalesce(F.col("_x"), F.lit(1.0))).alias("_in"))
+                .select("node", (F.lit(1.0) + F.lit(damping) * F.col("_in")).alias("x")))
+
+    # Nodes without incoming trips keep x = 1; only nodes with inflow are iterated.
+    x = edges.select(F.col("dst").alias("node")).distinct().select("node", F.lit(1.0).alias("x"))
     for i in range(1, max_iter + 1):
-        inflow = (edges.join(x.withColumnRenamed("node", "src"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("_in")))
-        nxt = (nodes.join(inflow, "node", "left")
-               .select("node", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")))
+        nxt = step(x)
         if i % check_every == 0:
             nxt = nxt.checkpoint()
             delta = (nxt.join(x.withColumnRenamed("x", "_old"), "node")
@@ -67,8 +80,9 @@ def zone_flow_rank(processed: DataFrame, damping: float = DAMPING, tol: float =
                 break
         else:
             x = nxt
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select(F.col("node").cast("int").alias("location_id"), (F.col("x") / F.lit(total)).alias("rank"))
+    full = nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(1.0)).alias("x"))
+    total = full.agg(F.sum("x")).first()[0]
+    return full.select(F.col("node").cast("int").alias("location_id"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def fare_regression(processed: DataFrame) -> DataFrame:

@@ -97,13 +97,17 @@ def zone_windows(clean: DataFrame, minutes: int = 15, pickup: str = "tpep_pickup
     `watermark` (for example "1 hour"), rows later than that behind the newest
     pickup seen are dropped and each window is emitted once it is final.
     """
+    event = pickup
     if watermark:
-        clean = clean.withWatermark(pickup, watermark)
-    w = F.window(F.col(pickup), f"{minutes} minutes")
+        # Watermarks need a zoned timestamp; the session time zone is UTC, so the
+        # wall-clock value is unchanged and converted back for the output.
+        event = "_event_time"
+        clean = clean.withColumn(event, F.col(pickup).cast("timestamp")).withWatermark(event, watermark)
+    w = F.window(F.col(event), f"{minutes} minutes")
     return (clean.groupBy(F.col("PULocationID").alias("pulocationid"), w)
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
-            .select("pulocationid", F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "trips", "revenue"))
+            .select("pulocationid", F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+                    F.col("window.end").cast("timestamp_ntz").alias("window_end"), "trips", "revenue"))
 
 
 def streaming_zone_windows(spark: SparkSession, trips_path: str, schema: T.StructType, out: str,
