@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
 
 
 def epoch_seconds(ts: Column, zoned: bool = False, tz: str | None = None) -> Column:
@@ -23,7 +22,7 @@ def epoch_seconds(ts: Column, zoned: bool = False, tz: str | None = None) -> Col
         return F.unix_seconds(ts)
     if tz:
         ts = F.convert_timezone(F.lit(tz), F.lit("UTC"), ts)
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, ts)
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()), ts)
 
 
 def trip_duration(start: Column, end: Column, scale: int = 2, zoned: bool = False,

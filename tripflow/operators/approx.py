@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_N = F.count(F.lit(1))
+def _n():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 ROUTE = ["pulocationid", "dolocationid"]
 
 # Accuracy of the quantile summaries: the rank error is at most 1 / accuracy of n.
@@ -24,7 +26,7 @@ def _routes(processed: DataFrame) -> DataFrame:
 def approx_duration_quantiles(processed: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate 50th, 90th and 99th duration percentiles per trip category."""
     q = F.percentile_approx("trip_duration", [0.5, 0.9, 0.99], accuracy)
-    return (processed.groupBy("trip_category").agg(_N.alias("n"), q.alias("_q"))
+    return (processed.groupBy("trip_category").agg(_n().alias("n"), q.alias("_q"))
             .select("trip_category", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
 
@@ -32,14 +34,14 @@ def approx_duration_quantiles(processed: DataFrame, accuracy: int = QUANTILE_ACC
 def approx_median_fare_by_zone(processed: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact trip count and approximate median total amount per pickup zone."""
     return (processed.groupBy("pulocationid")
-            .agg(_N.alias("trips"), F.percentile_approx("total_amount", 0.5, accuracy).alias("median_fare")))
+            .agg(_n().alias("trips"), F.percentile_approx("total_amount", 0.5, accuracy).alias("median_fare")))
 
 
 def approx_distinct_routes_daily(processed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact trips and approximate distinct routes travelled per pickup date."""
     route = F.struct(*ROUTE)
     return (_routes(processed).groupBy("pickup_date")
-            .agg(_N.alias("trips"), F.approx_count_distinct(route, rsd).alias("routes")))
+            .agg(_n().alias("trips"), F.approx_count_distinct(route, rsd).alias("routes")))
 
 
 def approx_heavy_routes(processed: DataFrame, share: float = 0.01) -> DataFrame:
@@ -50,6 +52,6 @@ def approx_heavy_routes(processed: DataFrame, share: float = 0.01) -> DataFrame:
     heavy route is found.  The total is a single number summed from the route
     counts, and the threshold is applied as a literal filter.
     """
-    counts = _routes(processed).groupBy(*ROUTE).agg(_N.alias("trips"))
+    counts = _routes(processed).groupBy(*ROUTE).agg(_n().alias("trips"))
     total = counts.agg(F.sum("trips")).first()[0] or 0
     return counts.where(F.col("trips") >= F.lit(share * total)).select(*ROUTE, "trips")

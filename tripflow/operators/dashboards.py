@@ -17,7 +17,9 @@ from tripflow.functions.trips import strip_ws
 from tripflow.operators.zones import attach_zones, bounded_broadcast
 from tripflow.rules import TripRules
 
-_N = F.count(F.lit(1))
+def _n():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 ROUTE = ["pulocationid", "dolocationid"]
 
 
@@ -28,7 +30,7 @@ def _routes(processed: DataFrame) -> DataFrame:
 def hourly_demand(processed: DataFrame) -> DataFrame:
     """Trips, revenue and mean duration per pickup date and hour."""
     return (processed.groupBy("pickup_date", "pickup_hour")
-            .agg(_N.alias("trips"), F.sum("total_amount").alias("revenue"),
+            .agg(_n().alias("trips"), F.sum("total_amount").alias("revenue"),
                  F.avg("trip_duration").alias("avg_duration")))
 
 
@@ -36,28 +38,28 @@ def fare_efficiency_by_hour(processed: DataFrame) -> DataFrame:
     """Mean cost per minute (zero-duration trips skipped) and per distance unit,
     by pickup hour and trip category."""
     return (processed.groupBy("pickup_hour", "trip_category")
-            .agg(_N.alias("trips"), F.avg("cost_per_minute").alias("avg_cost_per_minute"),
+            .agg(_n().alias("trips"), F.avg("cost_per_minute").alias("avg_cost_per_minute"),
                  F.avg("cost_per_km").alias("avg_cost_per_km")))
 
 
 def category_mix_by_month(processed: DataFrame) -> DataFrame:
     """Share of each trip category within its pickup month."""
     month = Window.partitionBy("pickup_month")
-    return (processed.groupBy("pickup_month", "trip_category").agg(_N.alias("trips"))
+    return (processed.groupBy("pickup_month", "trip_category").agg(_n().alias("trips"))
             .withColumn("share", F.col("trips") / F.sum("trips").over(month)))
 
 
 def passenger_count_distribution(processed: DataFrame) -> DataFrame:
     """Trips per passenger count within each vendor, with the vendor share."""
     vendor = Window.partitionBy("vendorid")
-    return (processed.groupBy("vendorid", "passenger_count").agg(_N.alias("trips"))
+    return (processed.groupBy("vendorid", "passenger_count").agg(_n().alias("trips"))
             .withColumn("share", F.col("trips") / F.sum("trips").over(vendor)))
 
 
 def top_dropoffs_per_zone(processed: DataFrame, k: int = 5) -> DataFrame:
     """The `k` most frequent dropoff ids of each pickup id (ties by lower id)."""
     w = Window.partitionBy("pulocationid").orderBy(F.desc("trips"), F.asc("dolocationid"))
-    return (_routes(processed).groupBy(*ROUTE).agg(_N.alias("trips"))
+    return (_routes(processed).groupBy(*ROUTE).agg(_n().alias("trips"))
             .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("pulocationid", "rank", "dolocationid", "trips"))
 
@@ -70,7 +72,7 @@ def busiest_pickup_zones_daily(processed: DataFrame, zones: DataFrame, k: int =
     """
     w = Window.partitionBy("pickup_date").orderBy(F.desc("trips"), F.asc("pulocationid"))
     top = (processed.where(F.col("pulocationid").isNotNull())
-           .groupBy("pickup_date", "pulocationid").agg(_N.alias("trips"))
+           .groupBy("pickup_date", "pulocationid").agg(_n().alias("trips"))
            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
     names = zones.groupBy("LocationID").agg(F.min("Zone").alias("zone"))
     return (top.join(bounded_broadcast(names), top["pulocationid"] == names["LocationID"], "left")
@@ -80,7 +82,7 @@ def busiest_pickup_zones_daily(processed: DataFrame, zones: DataFrame, k: int =
 def zone_daily_stats(processed: DataFrame) -> DataFrame:
     """Trips, revenue, mean distance and mean duration per pickup zone and date."""
     return (processed.groupBy("pulocationid", "pickup_date")
-            .agg(_N.alias("trips"), F.sum("total_amount").alias("revenue"),
+            .agg(_n().alias("trips"), F.sum("total_amount").alias("revenue"),
                  F.avg("trip_distance").alias("avg_distance"), F.avg("trip_duration").alias("avg_duration")))
 
 
@@ -88,14 +90,14 @@ def payment_mix_monthly(processed: DataFrame) -> DataFrame:
     """Trips, revenue and trip share by payment type within each pickup month."""
     month = Window.partitionBy("pickup_month")
     return (processed.groupBy("pickup_month", "payment_type")
-            .agg(_N.alias("trips"), F.sum("total_amount").alias("revenue"))
+            .agg(_n().alias("trips"), F.sum("total_amount").alias("revenue"))
             .withColumn("share", F.col("trips") / F.sum("trips").over(month)))
 
 
 def vendor_daily_summary(processed: DataFrame) -> DataFrame:
     """Trips, passengers, revenue and zero-passenger trips per vendor and date."""
     return (processed.groupBy("vendorid", "pickup_date")
-            .agg(_N.alias("trips"), F.sum("passenger_count").alias("passengers"),
+            .agg(_n().alias("trips"), F.sum("passenger_count").alias("passengers"),
                  F.sum("total_amount").alias("revenue"),
                  F.count_if(F.col("passenger_count") == 0).alias("zero_passenger_trips")))
 
@@ -108,7 +110,7 @@ def tip_rate_by_zone(cleaned: DataFrame) -> DataFrame:
     """
     card = cleaned.where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0))
     return (card.groupBy("pulocationid")
-            .agg(_N.alias("card_trips"), F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
+            .agg(_n().alias("card_trips"), F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
                  (F.sum("tip_amount") / F.sum("fare_amount")).alias("tip_rate")))
 
 
@@ -137,7 +139,7 @@ def borough_matrix(processed: DataFrame, zones: DataFrame) -> DataFrame:
     j = attach_zones(processed.select(*ROUTE), zones, fields=("Borough",))
     return (j.groupBy(strip_ws(F.col("pickup_borough")).alias("pickup_borough"),
                       strip_ws(F.col("dropoff_borough")).alias("dropoff_borough"))
-            .agg(_N.alias("trip_count")))
+            .agg(_n().alias("trip_count")))
 
 
 def unknown_zone_trips(processed: DataFrame, zones: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def unknown_zone_trips(processed: DataFrame, zones: DataFrame) -> DataFrame:
         F.struct(F.lit("dropoff").alias("side"), F.col("dolocationid").alias("location_id")),
     )).alias("s")).select("s.side", "s.location_id")
     unmatched = sides.join(ids, sides["location_id"] == ids["LocationID"], "left_anti")
-    return unmatched.groupBy("side", "location_id").agg(_N.alias("trips"))
+    return unmatched.groupBy("side", "location_id").agg(_n().alias("trips"))
 
 
 def hour_of_week_profile(processed: DataFrame, start: dt.date = TripRules.start,
@@ -156,9 +158,9 @@ def hour_of_week_profile(processed: DataFrame, start: dt.date = TripRules.start,
     """Mean trips per weekday (1 = Monday) and hour over the days of the span."""
     spark = processed.sparkSession
     days = (spark.sql(f"SELECT explode(sequence(DATE'{start}', DATE'{end}')) AS d")
-            .groupBy(F.dayofweek("d").alias("_dw")).agg(_N.alias("days")))
+            .groupBy(F.dayofweek("d").alias("_dw")).agg(_n().alias("days")))
     dow = ((F.dayofweek("pickup_date") + 5) % 7) + 1
-    prof = processed.groupBy(dow.alias("day_of_week"), "pickup_hour").agg(_N.alias("trips"))
+    prof = processed.groupBy(dow.alias("day_of_week"), "pickup_hour").agg(_n().alias("trips"))
     days = days.select((((F.col("_dw") + 5) % 7) + 1).alias("day_of_week"), "days")
     return (prof.join(F.broadcast(days), "day_of_week", "left")
             .withColumn("avg_trips", F.col("trips") / F.col("days"))
@@ -168,7 +170,7 @@ def hour_of_week_profile(processed: DataFrame, start: dt.date = TripRules.start,
 def rolling_7day_zone_trips(processed: DataFrame, days: int = 7) -> DataFrame:
     """Per pickup zone and date: trips that day and over the `days` days ending then."""
     daily = (processed.where(F.col("pulocationid").isNotNull())
-             .groupBy("pulocationid", "pickup_date").agg(_N.alias("trips")))
+             .groupBy("pulocationid", "pickup_date").agg(_n().alias("trips")))
     w = (Window.partitionBy("pulocationid").orderBy(F.unix_date("pickup_date"))
          .rangeBetween(-(days - 1), 0))
     return daily.withColumn("trips_7d", F.sum("trips").over(w))
@@ -177,7 +179,7 @@ def rolling_7day_zone_trips(processed: DataFrame, days: int = 7) -> DataFrame:
 def zone_month_growth(processed: DataFrame) -> DataFrame:
     """Trips per pickup zone and month against the zone's previous month."""
     monthly = (processed.where(F.col("pulocationid").isNotNull())
-               .groupBy("pulocationid", "pickup_month").agg(_N.alias("trips")))
+               .groupBy("pulocationid", "pickup_month").agg(_n().alias("trips")))
     prev = monthly.select("pulocationid", (F.col("pickup_month") + 1).alias("pickup_month"),
                           F.col("trips").alias("_prev"))
     prev_trips = F.when(F.col("pickup_month") == 1, F.lit(None).cast("bigint")).otherwise(
@@ -199,7 +201,7 @@ def revenue_rollup(processed: DataFrame, zones: DataFrame) -> DataFrame:
     j = j.select(strip_ws(F.col("pickup_borough")).alias("borough"),
                  strip_ws(F.col("pickup_zone")).alias("zone"), "pickup_month", "total_amount")
     sets = (j.rollup("pickup_month", "borough", "zone")
-            .agg(F.grouping_id().alias("_g"), _N.alias("trips"), F.sum("total_amount").alias("revenue")))
+            .agg(F.grouping_id().alias("_g"), _n().alias("trips"), F.sum("total_amount").alias("revenue")))
     level = (F.when(F.col("_g") == 0, "zone").when(F.col("_g") == 1, "borough")
              .when(F.col("_g") == 3, "month").otherwise("total"))
     return sets.select(level.alias("level"), "borough", "zone", "pickup_month", "trips", "revenue")
@@ -207,8 +209,8 @@ def revenue_rollup(processed: DataFrame, zones: DataFrame) -> DataFrame:
 
 def top_routes(processed: DataFrame, k: int = 20) -> DataFrame:
     """The `k` most travelled id pairs, with their share of all processed trips."""
-    counts = _routes(processed).groupBy(*ROUTE).agg(_N.alias("trips"))
-    total = processed.agg(_N).scalar()
+    counts = _routes(processed).groupBy(*ROUTE).agg(_n().alias("trips"))
+    total = processed.agg(_n()).scalar()
     w = Window.orderBy(F.desc("trips"), "pulocationid", "dolocationid")
     top = counts.orderBy(F.desc("trips"), "pulocationid", "dolocationid").limit(k)
     return (top.withColumn("rank", F.row_number().over(w))
@@ -218,5 +220,5 @@ def top_routes(processed: DataFrame, k: int = 20) -> DataFrame:
 def route_distance_median(processed: DataFrame) -> DataFrame:
     """Exact median distance and duration per id pair."""
     return (_routes(processed).groupBy(*ROUTE)
-            .agg(_N.alias("trips"), F.median("trip_distance").alias("median_distance"),
+            .agg(_n().alias("trips"), F.median("trip_distance").alias("median_distance"),
                  F.median("trip_duration").alias("median_duration")))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tripflow.operators.zones import bounded_broadcast
 from tripflow.rules import RAW_CONTRACT
 
-_N = F.count(F.lit(1))
+def _n():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def contract_column(contract: tuple[tuple[str, str], ...] = RAW_CONTRACT):
@@ -63,9 +65,9 @@ def audit_files(manifest: DataFrame, trips: DataFrame,
     so the trip table contributes one row per file to the join.
     """
     files = listed_files(manifest)
-    rows = trips.groupBy(F.col("source_file").alias("file_path")).agg(_N.alias("rows"))
+    rows = trips.groupBy(F.col("source_file").alias("file_path")).agg(_n().alias("rows"))
     bad = (schema_drift(files, contract).where(F.col("status").isin("missing", "type_changed"))
-           .groupBy("file_path").agg(_N.alias("_bad")))
+           .groupBy("file_path").agg(_n().alias("_bad")))
     out = (files.join(rows, "file_path", "left").join(bad, "file_path", "left")
            .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0).cast("bigint"))))
     usable = F.col("columns").isNotNull() & (F.col("rows") > 0) & F.col("_bad").isNull()

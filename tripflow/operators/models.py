@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tripflow.operators.zones import BROADCAST_ROW_LIMIT, bounded_broadcast
 from tripflow.session import checkpoint_root
 
-_N = F.count(F.lit(1))
+def _n():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 # Damping factor of the zone flow ranking.
 DAMPING = 0.85
@@ -30,7 +32,7 @@ DAMPING = 0.85
 
 def _flow_edges(processed: DataFrame) -> DataFrame:
     trips = processed.where(F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull())
-    return trips.groupBy(F.col("pulocationid").alias("src"), F.col("dolocationid").alias("dst")).agg(_N.alias("w"))
+    return trips.groupBy(F.col("pulocationid").alias("src"), F.col("dolocationid").alias("dst")).agg(_n().alias("w"))
 
 
 def zone_flow_rank(processed: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
@@ -94,7 +96,7 @@ def fare_regression(processed: DataFrame) -> DataFrame:
     measures the root mean squared residual exactly.
     """
     x1, x2, y = F.col("trip_distance"), F.col("trip_duration"), F.col("total_amount")
-    s = processed.agg(_N.alias("n"), F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"),
+    s = processed.agg(_n().alias("n"), F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"),
                       F.var_pop(x1).alias("v11"), F.var_pop(x2).alias("v22"),
                       F.covar_pop(x1, x2).alias("v12"), F.covar_pop(x1, y).alias("c1"),
                       F.covar_pop(x2, y).alias("c2")).first()
@@ -157,7 +159,7 @@ def tip_likelihood_model(cleaned: DataFrame, test_share: float = 0.2, seed: int
     scored = model.transform(test).withColumn("p", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)
-    m = scored.agg(_N.alias("test_rows"), F.avg("label").alias("base_rate"), F.avg("p").alias("mean_p"),
+    m = scored.agg(_n().alias("test_rows"), F.avg("label").alias("base_rate"), F.avg("p").alias("mean_p"),
                    F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).first()
     train_rows = train.count()
     base = m["base_rate"] or 0.0
@@ -219,8 +221,8 @@ def trip_category_model_calibration(processed: DataFrame, labels: tuple[str, ...
     mapping = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(float(i)), F.lit(n))])
     scored = model.transform(test).withColumn("predicted_category", mapping[F.col("prediction")])
     counts = scored.groupBy(F.col("trip_category").alias("actual_category"), "predicted_category").agg(
-        _N.alias("trips"))
-    totals = scored.groupBy(F.col("trip_category").alias("actual_category")).agg(_N.alias("_actual"))
+        _n().alias("trips"))
+    totals = scored.groupBy(F.col("trip_category").alias("actual_category")).agg(_n().alias("_actual"))
     return (counts.join(bounded_broadcast(totals), "actual_category")
             .select("actual_category", "predicted_category", "trips",
                     (F.col("trips") / F.col("_actual")).alias("share_of_actual")))

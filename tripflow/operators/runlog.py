@@ -14,7 +14,9 @@ from tripflow.functions.alerts import decoded_columns
 from tripflow.functions.trips import strip_ws
 from tripflow.rules import DAILY_LOAD_JOB, FAILED_STATES, TERMINAL_STATES, UNFINISHED_STATES
 
-_N = F.count(F.lit(1))
+def _n():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 RECOVERED_TEXT = "Retried Glue job succeeded."
 FAILED_TEXT = "Retried Glue job also failed. Manual intervention required."
@@ -74,7 +76,7 @@ def job_run_stats(runs: DataFrame) -> DataFrame:
     cur = latest_observation(runs)
     st = F.col("state")
     return (cur.groupBy("job_name")
-            .agg(_N.alias("runs"), F.count_if(st == "SUCCEEDED").alias("succeeded"),
+            .agg(_n().alias("runs"), F.count_if(st == "SUCCEEDED").alias("succeeded"),
                  F.count_if(st.isin(*FAILED_STATES)).alias("failed"),
                  F.count_if(st.isin(*UNFINISHED_STATES)).alias("unfinished"),
                  F.count_if(F.col("attempt") == 1).alias("retries"),
@@ -94,7 +96,7 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     order = Window.partitionBy("job_name").orderBy("started_on", "run_id").rowsBetween(Window.unboundedPreceding, 0)
     cur = cur.withColumn("_island", F.sum(F.when(F.col("state") == "SUCCEEDED", 1).otherwise(0)).over(order))
     streaks = (cur.where(F.col("state") != "SUCCEEDED").groupBy("job_name", "_island")
-               .agg(_N.alias("len"), F.min(F.struct("started_on", "run_id")).alias("_first"),
+               .agg(_n().alias("len"), F.min(F.struct("started_on", "run_id")).alias("_first"),
                     F.max(F.struct("started_on", "run_id")).alias("_last")))
     best = (streaks.groupBy("job_name")
             .agg(F.max(F.struct(F.col("len"), -F.col("_island"), F.col("_first.started_on").alias("s"),
@@ -110,7 +112,7 @@ def daily_load_status(runs: DataFrame, job_name: str = DAILY_LOAD_JOB) -> DataFr
     whether a retry ran, the load succeeded, and a retry recovered it."""
     cur = latest_observation(runs.where(F.col("job_name") == job_name))
     out = (cur.groupBy("run_date")
-           .agg(_N.alias("attempts"), F.min(F.struct("started_on", "run_id", "state")).alias("_f"),
+           .agg(_n().alias("attempts"), F.min(F.struct("started_on", "run_id", "state")).alias("_f"),
                 F.max(F.struct("started_on", "run_id", "state")).alias("_l"),
                 F.max(F.col("attempt") == 1).alias("retried"),
                 F.max(F.col("state") == "SUCCEEDED").alias("loaded")))
@@ -142,13 +144,13 @@ def decode_alerts(alerts: DataFrame, column: str = "envelope") -> DataFrame:
 def alert_summary_daily(decoded: DataFrame) -> DataFrame:
     """Deliveries and distinct messages per day, alarm name, reason and status."""
     return (decoded.groupBy(F.to_date("received_at").alias("alert_date"), "alarm_name", "reason", "status")
-            .agg(_N.alias("deliveries"), F.count_distinct("message_id").alias("messages")))
+            .agg(_n().alias("deliveries"), F.count_distinct("message_id").alias("messages")))
 
 
 def dedupe_alerts(alerts: DataFrame) -> DataFrame:
     """The earliest delivery of each message (ties to lower alert_id) and its delivery count."""
     return (alerts.groupBy("message_id")
-            .agg(F.min(F.struct("received_at", "alert_id")).alias("_e"), _N.alias("deliveries"))
+            .agg(F.min(F.struct("received_at", "alert_id")).alias("_e"), _n().alias("deliveries"))
             .select("message_id", F.col("_e.alert_id").alias("alert_id"),
                     F.col("_e.received_at").alias("received_at"), "deliveries"))
 
