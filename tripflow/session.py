@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "tripflow.work.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tripflow") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tripflow",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the library relies on.
 
     Time zone UTC so zone-less timestamps never shift, adaptive execution for
-    runtime coalescing and skew splitting, and the web UI off.
+    runtime coalescing and skew splitting, and the web UI off.  `checkpoint_dir`
+    sets `spark.checkpoint.dir` when the caller has a shared folder to give.
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -26,29 +28,32 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    When nothing is configured and Spark runs in local mode (tests, a laptop) a
-    private temporary folder is used and registered as the checkpoint folder; on a
-    cluster the setting is required, because executors must share the folder.
+    The cluster setting wins.  Failing that, a checkpoint folder already set on
+    the context is used.  When nothing is configured and Spark runs in local mode
+    (tests, a laptop) a private temporary folder is made and set as the checkpoint
+    folder; on a cluster the setting is required, because executors must share it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
-        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-            spark.sparkContext.setCheckpointDir(root)
+        if not current.isDefined():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
+    if current.isDefined():
+        return current.get().rstrip("/")
+    if sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="tripflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
         return root
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
