@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -35,20 +37,24 @@ def _flow_edges(processed: DataFrame) -> DataFrame:
     return trips.groupBy(F.col("pulocationid").alias("src"), F.col("dolocationid").alias("dst")).agg(_n().alias("w"))
 
 
-def zone_flow_rank(processed: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
-                   max_iter: int = 500, check_every: int = 10, max_nodes: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def zone_flow_rank(processed: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
+                   max_iter: int = 1_000, check_every: int = 10, max_nodes: int = BROADCAST_ROW_LIMIT,
+                   max_vector_nodes: int = 100_000) -> DataFrame:
     """Stationary rank of each zone in the trip-weighted flow graph.
 
     With uniform teleport and dangling mass spread uniformly, the rank is
     proportional to x = 1 + d * P^T x, where P holds each zone's outgoing trip
-    shares; x is found by power iteration and normalised to sum to 1.
-
-    The edge list is aggregated once, hash-partitioned by destination and
-    checkpointed.  Each step joins the node values (one row per zone, broadcast
-    when the node count is within `max_nodes`) to the edges on the source and
-    sums by destination, which the edge partitioning already satisfies, so a
-    step runs without any shuffle.  Every `check_every` steps the values are
-    checkpointed, cutting the lineage, and convergence is tested.
+    shares; x is solved for and normalised to sum to 1.  The
+    trips are reduced once to the weighted edge list, hash-partitioned by
+    destination and checkpointed; every step after that works on edges only.
+
+    Up to `max_vector_nodes` nodes the value vectors are held like a model's
+    weight vector and the system is solved by GMRES: each matrix product ships
+    the vector to the tasks inside the plan, sums the weighted inflow per
+    destination over the edge partitions (no shuffle, as the edges are already
+    partitioned by destination) and returns one number per node.  Larger graphs
+    keep the values in a DataFrame and run power iteration, joining them to the
+    edges each step, until the step change is below `tol` relative.
     """
     spark = processed.sparkSession
     checkpoint_root(spark)
@@ -59,11 +65,91 @@ def zone_flow_rank(processed: DataFrame, damping: float = DAMPING, tol: float =
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
              .distinct().checkpoint())
     n_nodes = nodes.count()
-    small = n_nodes <= max_nodes
+    if n_nodes <= max_vector_nodes:
+        x = _krylov_solve(edges, nodes, damping, tol, max_iter)
+    else:
+        x = _power_iteration(edges, nodes, damping, tol, max_iter, check_every, n_nodes <= max_nodes)
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("node").cast("int").alias("location_id"), (F.col("x") / F.lit(total)).alias("rank"))
+
+
+def _krylov_solve(edges: DataFrame, nodes: DataFrame, damping: float, tol: float,
+                  max_matvec: int, restart: int = 40) -> DataFrame:
+    """Solve (I - d P^T) x = 1 by restarted GMRES with a distributed product.
+
+    Node ids are numbered once (the caller bounds their count, so the value
+    vectors are held like a model's weight vectors).  Each product P^T v is one
+    narrow aggregation over the destination-partitioned edges that looks up the
+    source value by number; the small Krylov basis and least-squares problem
+    stay on the driver.  GMRES needs a few dozen products where plain power
+    iteration needs well over a hundred for the same accuracy.  The matrix is
+    an M-matrix with condition number at most (1 + d) / (1 - d), so a residual
+    below `tol` bounds the relative error of x by a small multiple of it.
+    """
+    spark = edges.sparkSession
+    ids = sorted(r[0] for r in nodes.collect())
+    n = len(ids)
+    number = spark.createDataFrame(list(enumerate(ids)), "ix int, node bigint")
+    edges = (edges.join(F.broadcast(number.withColumnRenamed("node", "src").withColumnRenamed("ix", "src_ix")),
+                        "src")
+             .join(F.broadcast(number.withColumnRenamed("node", "dst").withColumnRenamed("ix", "dst_ix")), "dst")
+             .select("src_ix", "dst_ix", "p").repartition("dst_ix").checkpoint())
+    used = 0
+
+    def apply(v: np.ndarray) -> np.ndarray:
+        nonlocal used
+        used += 1
+        values = F.lit([float(a) for a in v])
+        inflow = (edges.groupBy("dst_ix")
+                  .agg(F.sum(F.col("p") * F.element_at(values, F.col("src_ix") + 1)).alias("_in"))
+                  .collect())
+        out = v.copy()
+        for ix, val in inflow:
+            out[ix] -= damping * val
+        return out
+
+    b = np.ones(n)
+    b_norm = float(np.linalg.norm(b))
+    x = np.ones(n)
+    r = b - apply(x)
+    while used < max_matvec:
+        beta = float(np.linalg.norm(r))
+        if beta <= tol * b_norm:
+            break
+        basis = [r / beta]
+        h = np.zeros((restart + 1, restart))
+        y = np.zeros(0)
+        for j in range(restart):
+            w = apply(basis[j])
+            for i in range(j + 1):
+                h[i, j] = float(w @ basis[i])
+                w = w - h[i, j] * basis[i]
+            h[j + 1, j] = float(np.linalg.norm(w))
+            rhs = np.zeros(j + 2)
+            rhs[0] = beta
+            y = np.linalg.lstsq(h[:j + 2, :j + 1], rhs, rcond=None)[0]
+            residual = float(np.linalg.norm(rhs - h[:j + 2, :j + 1] @ y))
+            if residual <= tol * b_norm or h[j + 1, j] <= 1e-300 or used >= max_matvec:
+                break
+            basis.append(w / h[j + 1, j])
+        x = x + np.column_stack(basis[:len(y)]) @ y
+        r = b - apply(x)
+    return spark.createDataFrame([(int(i), float(v)) for i, v in zip(ids, x)], "node bigint, x double")
 
+
+def _power_iteration(edges: DataFrame, nodes: DataFrame, damping: float, tol: float, max_iter: int,
+                     check_every: int, broadcast_values: bool) -> DataFrame:
+    """x = 1 + d P^T x by repeated steps over the destination-partitioned edges.
+
+    Each step joins the node values (broadcast when the node count allows) to the
+    edges on the source and sums by destination, which the edge partitioning
+    already satisfies, so a step runs without a shuffle of the edges.  Every
+    `check_every` steps the values are checkpointed, cutting the lineage, and
+    convergence is tested.
+    """
     def step(x: DataFrame) -> DataFrame:
         values = x.select(F.col("node").alias("src"), F.col("x").alias("_x"))
-        values = F.broadcast(values) if small else values
+        values = F.broadcast(values) if broadcast_values else values
         return (edges.join(values, "src", "left")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("p") * F.coalesce(F.col("_x"), F.lit(1.0))).alias("_in"))
@@ -82,9 +168,7 @@ def zone_flow_rank(processed: DataFrame, damping: float = DAMPING, tol: float =
                 break
         else:
             x = nxt
-    full = nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(1.0)).alias("x"))
-    total = full.agg(F.sum("x")).first()[0]
-    return full.select(F.col("node").cast("int").alias("location_id"), (F.col("x") / F.lit(total)).alias("rank"))
+    return nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(1.0)).alias("x"))
 
 
 def fare_regression(processed: DataFrame) -> DataFrame:
