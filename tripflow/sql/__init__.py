@@ -19,7 +19,11 @@ def statement(name: str) -> str:
     body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
     if "processed" in body and name != "processed_trips":
         cte = (_HERE / "processed_trips.sql").read_text().strip().rstrip(";")
-        return f"WITH processed AS (\n{cte}\n)\n{body}"
+        lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
+        query = "\n".join(lines).lstrip()
+        if query[:4].upper() == "WITH":
+            return f"WITH processed AS (\n{cte}\n),\n{query[4:].lstrip()}"
+        return f"WITH processed AS (\n{cte}\n)\n{query}"
     return body
 
 
