@@ -171,3 +171,15 @@ def test_stream_audit_counts_match_cleaning(spark, small_dir):
     assert audit.initial_count.sum() == whole.initial_count
     assert audit.final_count.sum() == whole.final_count
     assert audit.written_count.sum() == whole.written_count
+
+
+def test_binned_auc_matches_pair_count(spark):
+    from tripflow.operators.models import binned_auc
+
+    rng = np.random.default_rng(3)
+    scores = np.round(rng.random(400), 3)
+    labels = (rng.random(400) < scores).astype(int)
+    pos, neg = scores[labels == 1], scores[labels == 0]
+    exact = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    df = spark.createDataFrame([(float(s), int(y)) for s, y in zip(scores, labels)], "p double, label int")
+    assert math.isclose(binned_auc(df, "p", "label", bins=1000), exact, abs_tol=1e-9)

@@ -13,9 +13,8 @@ import math
 
 import numpy as np
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -224,6 +223,30 @@ def tip_features(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def binned_auc(scored: DataFrame, score: str, label: str, bins: int = 10_000) -> float:
+    """Area under the ROC curve from per-bin label counts.
+
+    Scores in [0, 1] fall into `bins` equal-width bins; each bin's positive and
+    negative counts come from one partial aggregation, so at most `bins + 1`
+    rows reach the driver however large the scored set is.  A positive beats
+    every negative in a lower bin and ties half of those in its own bin, which
+    differs from the exact statistic only for pairs closer than 1 / `bins`.
+    """
+    b = F.least(F.floor(F.col(score) * bins), F.lit(bins)).cast("int")
+    pos = F.col(label).cast("double")
+    counts = (scored.groupBy(b.alias("b")).agg(F.sum(pos).alias("pos"), F.sum(1.0 - pos).alias("neg"))
+              .orderBy("b").collect())
+    total_pos = sum(r["pos"] for r in counts)
+    total_neg = sum(r["neg"] for r in counts)
+    if not total_pos or not total_neg:
+        return float("nan")
+    wins, below = 0.0, 0.0
+    for r in counts:
+        wins += r["pos"] * (below + 0.5 * r["neg"])
+        below += r["neg"]
+    return wins / (total_pos * total_neg)
+
+
 def tip_likelihood_model(cleaned: DataFrame, test_share: float = 0.2, seed: int = 7) -> DataFrame:
     """Logistic model of the chance that a card trip is tipped, with held-out metrics.
 
@@ -240,9 +263,18 @@ def tip_likelihood_model(cleaned: DataFrame, test_share: float = 0.2, seed: int
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4),
     ]
     model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test).withColumn("p", vector_to_array("probability")[1])
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(scored)
+    # Score from the fitted coefficients with built-in expressions: the fitted
+    # model keeps its training summary, and with it the session, in its own
+    # scoring function, which cannot be shipped to executors once the session
+    # has tracked an observation.
+    fitted = model.stages[-1]
+    coef = F.array(*[F.lit(float(c)) for c in fitted.coefficients.toArray()])
+    margin = F.aggregate(F.zip_with(vector_to_array("features"), coef, lambda x, w: x * w),
+                         F.lit(float(fitted.intercept)), lambda acc, v: acc + v)
+    scored = (PipelineModel(stages=model.stages[:-1]).transform(test)
+              .withColumn("p", 1.0 / (1.0 + F.exp(-margin)))
+              .withColumn("prediction", (F.col("p") > 0.5).cast("double")))
+    auc = binned_auc(scored, "p", "label")
     m = scored.agg(_n().alias("test_rows"), F.avg("label").alias("base_rate"), F.avg("p").alias("mean_p"),
                    F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).first()
     train_rows = train.count()
