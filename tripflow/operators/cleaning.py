@@ -43,6 +43,23 @@ def keep_date_range(df: DataFrame, start: dt.date = TripRules.start, end: dt.dat
     return df.where(F.col(column).between(F.lit(start), F.lit(end)))
 
 
+def pickup_window(df: DataFrame, start: dt.date, end: dt.date, column: str) -> Column:
+    """The pickup-date range as a half-open range on the raw timestamp itself.
+
+    `to_date(ts)` lies from `start` to `end` exactly when `ts` lies from
+    `start` 00:00 up to, not including, the day after `end`.  The bounds take
+    the column's own timestamp type, so they fold to literals and the Parquet
+    scan can skip row groups by their min/max statistics, which a filter on the
+    derived date cannot do.
+    """
+    dtype = _dtype(df, column)
+    if not isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit(True)
+    low = F.lit(f"{start.isoformat()} 00:00:00").cast(dtype)
+    high = F.lit(f"{(end + dt.timedelta(days=1)).isoformat()} 00:00:00").cast(dtype)
+    return (F.col(column) >= low) & (F.col(column) < high)
+
+
 def drop_columns_of_type(df: DataFrame, dtype: type = T.TimestampNTZType) -> DataFrame:
     """Removes the top-level columns of one type (zone-less timestamps by default)."""
     names = [f.name for f in df.schema.fields if isinstance(f.dataType, dtype)]
@@ -89,7 +106,7 @@ def clean_trips(raw: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
     Streaming jobs that window on the pickup time use this frame; the processed
     table is its projection.
     """
-    df = keep_positive(raw, rules.distance)
+    df = keep_positive(raw, rules.distance).where(pickup_window(raw, rules.start, rules.end, rules.pickup))
     df = df.withColumn("trip_duration", trip_duration_column(df, rules))
     df = drop_incomplete(df, rules.required)
     df = enrich(df, rules)
