@@ -2,34 +2,52 @@
 
 Each `<name>.sql` file computes one query's result directly over the raw tables
 (`trip_records`, `taxi_zones`, `job_runs`, `alerts`, `file_manifest`), so the
-Spark jobs can be checked against an independent engine.  Statements that work
-on processed trips refer to `processed`, which `statement` defines from
-`processed_trips.sql` as a common table expression.
+Spark jobs can be checked against an independent engine.  Two shared common
+table expressions may be referred to by name: `kept` (`kept_trips.sql`, the raw
+rows that pass the cleaning rules, with every raw column) and `processed`
+(`processed_trips.sql`, the published processed columns); `statement` adds the
+ones a query uses.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
+# Shared expressions in dependency order: name, file, names it refers to.
+_SHARED = [("kept", "kept_trips", ()), ("processed", "processed_trips", ("kept",))]
+_SHARED_FILES = {f for _, f, _ in _SHARED}
+_DEFINES = {f: cte for cte, f, _ in _SHARED}
+
+
+def _body(stem: str) -> str:
+    text = (_HERE / f"{stem}.sql").read_text()
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
 
 def statement(name: str) -> str:
     """The full DuckDB statement of query `name`."""
-    body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
-    if "processed" in body and name != "processed_trips":
-        cte = (_HERE / "processed_trips.sql").read_text().strip().rstrip(";")
-        lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
-        query = "\n".join(lines).lstrip()
-        if query[:4].upper() == "WITH":
-            return f"WITH processed AS (\n{cte}\n),\n{query[4:].lstrip()}"
-        return f"WITH processed AS (\n{cte}\n)\n{query}"
-    return body
+    stem = "processed_trips" if name == "process_trips" else name
+    query = _body(stem)
+    needed: set[str] = set()
+    for cte, _, deps in reversed(_SHARED):
+        if cte != _DEFINES.get(stem) and (re.search(rf"\b{cte}\b", query) or cte in needed):
+            needed.add(cte)
+            needed.update(deps)
+    ctes = [f"{cte} AS (\n{_body(f)}\n)" for cte, f, _ in _SHARED if cte in needed]
+    if not ctes:
+        return query
+    if query[:4].upper() == "WITH":
+        return "WITH " + ",\n".join(ctes) + ",\n" + query[4:].lstrip()
+    return "WITH " + ",\n".join(ctes) + "\n" + query
 
 
 def oracle_queries() -> dict[str, str]:
     """Every available statement, keyed by query name."""
-    names = sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "processed_trips")
+    names = sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _SHARED_FILES)
     out = {n: statement(n) for n in names}
-    out["process_trips"] = statement("processed_trips")
+    out["process_trips"] = statement("process_trips")
     return out

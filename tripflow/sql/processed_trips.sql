@@ -1,6 +1,5 @@
--- Processed trips: rows with a positive, complete distance, amount, vendor,
--- passenger count and duration, picked up within the first quarter of 2024,
--- enriched with duration, cost ratios, category and calendar parts.
+-- Processed trips: the kept raw rows, enriched with duration, cost ratios,
+-- category and calendar parts, in the published column order.
 SELECT
     CAST(VendorID AS INTEGER) AS vendorid,
     passenger_count,
@@ -19,16 +18,4 @@ SELECT
     PULocationID AS pulocationid,
     DOLocationID AS dolocationid,
     run_date
-FROM (
-    SELECT *,
-           round((epoch(date_trunc('second', tpep_dropoff_datetime))
-                  - epoch(date_trunc('second', tpep_pickup_datetime))) / 60.0, 2) AS trip_duration
-    FROM trip_records
-    WHERE trip_distance > 0
-) t
-WHERE VendorID IS NOT NULL
-  AND passenger_count IS NOT NULL
-  AND NOT isnan(trip_distance)
-  AND total_amount IS NOT NULL AND NOT isnan(total_amount)
-  AND trip_duration IS NOT NULL
-  AND CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+FROM kept
