@@ -3,8 +3,9 @@
 Each `<name>.sql` file computes one query's result directly over the raw tables
 (`trip_records`, `taxi_zones`, `job_runs`, `alerts`, `file_manifest`), so the
 Spark jobs can be checked against an independent engine.  Shared common table
-expressions may be referred to by name: `kept` (`kept_trips.sql`, the raw rows
-that pass the cleaning rules, with every raw column), `processed`
+expressions may be referred to by name: `passing` (`passing_trips.sql`, raw
+rows that pass the distance and completeness rules, with every raw column),
+`kept` (`kept_trips.sql`, those also inside the pickup-date range), `processed`
 (`processed_trips.sql`, the published processed columns) and `current_runs`
 (`current_runs.sql`, each job run as its latest observation); `statement` adds
 the ones a query uses.
@@ -18,7 +19,8 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Shared expressions in dependency order: name, file, names it refers to.
-_SHARED = [("kept", "kept_trips", ()), ("processed", "processed_trips", ("kept",)),
+_SHARED = [("passing", "passing_trips", ()), ("kept", "kept_trips", ("passing",)),
+           ("processed", "processed_trips", ("kept",)),
            ("current_runs", "current_runs", ())]
 _SHARED_FILES = {f for _, f, _ in _SHARED}
 _DEFINES = {f: cte for cte, f, _ in _SHARED}

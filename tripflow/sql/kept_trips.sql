@@ -1,17 +1,5 @@
--- Raw trip rows that pass every cleaning rule, with their rounded duration:
--- positive distance, no NULL or NaN in vendor, passenger count, distance,
--- amount or duration, and a pickup date within the first quarter of 2024.
+-- Raw trip rows that pass every cleaning rule: the passing rows picked up
+-- within the first quarter of 2024, both ends included.
 SELECT *
-FROM (
-    SELECT *,
-           round((epoch(date_trunc('second', tpep_dropoff_datetime))
-                  - epoch(date_trunc('second', tpep_pickup_datetime))) / 60.0, 2) AS trip_duration
-    FROM trip_records
-    WHERE trip_distance > 0
-) t
-WHERE VendorID IS NOT NULL
-  AND passenger_count IS NOT NULL
-  AND NOT isnan(trip_distance)
-  AND total_amount IS NOT NULL AND NOT isnan(total_amount)
-  AND trip_duration IS NOT NULL
-  AND CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+FROM passing
+WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
