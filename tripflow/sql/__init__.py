@@ -49,9 +49,20 @@ def statement(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + query
 
 
+# Queries whose result is stated by a statement under another name: streaming
+# jobs end with the rows of their batch counterpart.
+SAME_RESULT = {
+    "streaming_trip_matrix": "trip_matrix",
+    "streaming_run_date_audit": "backfill_run_dates",
+    "streaming_latest_run": "latest_run",
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Every available statement, keyed by query name."""
     names = sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _SHARED_FILES)
     out = {n: statement(n) for n in names}
     out["process_trips"] = statement("process_trips")
+    for query, stem in SAME_RESULT.items():
+        out[query] = statement(stem)
     return out
