@@ -7,8 +7,9 @@ expressions may be referred to by name: `passing` (`passing_trips.sql`, raw
 rows that pass the distance and completeness rules, with every raw column),
 `kept` (`kept_trips.sql`, those also inside the pickup-date range), `processed`
 (`processed_trips.sql`, the published processed columns) and `current_runs`
-(`current_runs.sql`, each job run as its latest observation); `statement` adds
-the ones a query uses.
+(`current_runs.sql`, each job run as its latest observation) and `decoded`
+(`decoded_alerts.sql`, every notification decoded); `statement` adds the ones a
+query uses.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ _HERE = Path(__file__).parent
 # Shared expressions in dependency order: name, file, names it refers to.
 _SHARED = [("passing", "passing_trips", ()), ("kept", "kept_trips", ("passing",)),
            ("processed", "processed_trips", ("kept",)),
-           ("current_runs", "current_runs", ())]
+           ("current_runs", "current_runs", ()), ("decoded", "decoded_alerts", ())]
 _SHARED_FILES = {f for _, f, _ in _SHARED}
 _DEFINES = {f: cte for cte, f, _ in _SHARED}
 
@@ -55,6 +56,7 @@ SAME_RESULT = {
     "streaming_trip_matrix": "trip_matrix",
     "streaming_run_date_audit": "backfill_run_dates",
     "streaming_latest_run": "latest_run",
+    "streaming_decode_alerts": "decode_alerts",
 }
 
 
