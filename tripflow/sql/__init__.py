@@ -8,7 +8,9 @@ rows that pass the distance and completeness rules, with every raw column),
 `kept` (`kept_trips.sql`, those also inside the pickup-date range), `processed`
 (`processed_trips.sql`, the published processed columns) and `current_runs`
 (`current_runs.sql`, each job run as its latest observation) and `decoded`
-(`decoded_alerts.sql`, every notification decoded); `statement` adds the ones a
+(`decoded_alerts.sql`, every notification decoded), `drift`
+(`column_drift.sql`, listed files' columns against the raw contract) and `audit`
+(`file_audit.sql`, each listed file's usability); `statement` adds the ones a
 query uses.
 """
 
@@ -22,7 +24,8 @@ _HERE = Path(__file__).parent
 # Shared expressions in dependency order: name, file, names it refers to.
 _SHARED = [("passing", "passing_trips", ()), ("kept", "kept_trips", ("passing",)),
            ("processed", "processed_trips", ("kept",)),
-           ("current_runs", "current_runs", ()), ("decoded", "decoded_alerts", ())]
+           ("current_runs", "current_runs", ()), ("decoded", "decoded_alerts", ()),
+           ("drift", "column_drift", ()), ("audit", "file_audit", ("drift",))]
 _SHARED_FILES = {f for _, f, _ in _SHARED}
 _DEFINES = {f: cte for cte, f, _ in _SHARED}
 
