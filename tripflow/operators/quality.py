@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tripflow.functions.trips import has_outer_ws, normalised_flag, strip_ws
 from tripflow.operators.cleaning import _dtype, rejection_reason, rule_flags
-from tripflow.rules import TripRules
+from tripflow.rules import RAW_CONTRACT, TripRules
 
 
 def cleaning_counts(raw: DataFrame, rules: TripRules = TripRules(), by: tuple[str, ...] = ()) -> DataFrame:
@@ -50,7 +50,6 @@ def null_profile_by_run_date(raw: DataFrame, columns: tuple[str, ...] | None = N
 
     One aggregation over the batch, then an unpivot of the few per-column counts.
     """
-    from tripflow.rules import RAW_CONTRACT
     columns = columns or tuple(c for c, _ in RAW_CONTRACT)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:

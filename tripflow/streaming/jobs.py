@@ -4,7 +4,7 @@ Every job reads files incrementally with an explicit schema, keeps its progress
 and state in a checkpoint folder, and runs with `availableNow`, so a scheduler
 can start it at any time: it processes what has landed since the last run and
 stops.  Aggregating jobs keep their complete result in a Parquet table that is
-replaced at each micro-batch, so the result can be queried while the stream runs.
+rewritten at each micro-batch.
 """
 
 from __future__ import annotations
@@ -54,8 +54,9 @@ def _run(writer: DataStreamWriter, checkpoint: str) -> None:
 def complete_to_table(df: DataFrame, out: str, checkpoint: str) -> None:
     """Runs an aggregating stream, keeping its complete result at `out`.
 
-    Each micro-batch replaces the Parquet table with the full current result, so
-    readers always see a consistent table and a restart resumes from state.
+    Each micro-batch rewrites the Parquet table with the full current result (the
+    state is one row per group, so the rewrite is bounded by the number of groups,
+    not by the rows streamed); a restart resumes from the checkpointed state.
     """
     def replace(batch: DataFrame, _: int) -> None:
         batch.write.mode("overwrite").parquet(out)
