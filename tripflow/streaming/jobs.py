@@ -24,8 +24,9 @@ from tripflow.operators.zones import trip_matrix
 from tripflow.plans.pipeline import process_trips
 from tripflow.rules import TripRules
 
-# Folder names of a raw batch: the run date as YYYY-MM-DD.
-RUN_DATE_FOLDER = r"/(\d{4}-\d{2}-\d{2})/[^/]+$"
+# Folder names of a raw batch: the run date as YYYY-MM-DD, bare or as a
+# `run_date=` partition folder.
+RUN_DATE_FOLDER = r"/(?:run_date=)?(\d{4}-\d{2}-\d{2})/[^/]+$"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
@@ -78,7 +79,8 @@ def ingest_new_files(spark: SparkSession, raw_root: str, out_root: str, checkpoi
                      max_files: int | None = None) -> DataFrame:
     """Processes each newly landed raw file exactly once into `out_root`.
 
-    Raw files live in one folder per run date (`<raw_root>/YYYY-MM-DD/*`).  The
+    Raw files live in one folder per run date (`<raw_root>/YYYY-MM-DD/*`, or
+    `<raw_root>/run_date=YYYY-MM-DD/*` as a partitioned write lays them out).  The
     run date is taken from the folder of each file, so a file landing late in an
     earlier date's folder still gets that date.  The checkpoint remembers which
     files were processed, so a restart or a rerun with nothing new adds no rows.
