@@ -9,8 +9,6 @@ rewritten at each micro-batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,18 +27,26 @@ from tripflow.rules import TripRules
 RUN_DATE_FOLDER = r"/(?:run_date=)?(\d{4}-\d{2}-\d{2})/[^/]+$"
 
 
+def _is_single_file(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> bool:
+    """True when `path` names one data file rather than a folder of them, on any
+    file system Spark can read: the batch reader lists exactly that file."""
+    files = spark.read.schema(schema).format(fmt).load(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 max_files: int | None = None) -> DataFrame:
     """A file stream over a table at `path`, whether it is a folder or one file.
 
     A single file is streamed through its folder with a file-name filter, since a
-    file stream source lists folders.
+    file stream source lists folders.  Paths with wildcards are streamed as given.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if not any(ch in path for ch in "*?[{") and _is_single_file(spark, path, schema, fmt):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
