@@ -13,11 +13,12 @@ import math
 
 import numpy as np
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.zones import BROADCAST_ROW_LIMIT, bounded_broadcast
@@ -254,7 +255,16 @@ def tip_likelihood_model(cleaned: DataFrame, test_share: float = 0.2, seed: int
     under the ROC curve, accuracy at 0.5 against always predicting the majority
     class, the base tip rate and the mean predicted probability (calibration).
     """
-    data = tip_features(cleaned)
+    # The fit and the metrics pass over the features many times; keep them
+    # (spilling to disk as needed, rebuilt from lineage if an executor is lost).
+    data = tip_features(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_tip_model(cleaned.sparkSession, data, test_share, seed)
+    finally:
+        data.unpersist()
+
+
+def _fit_tip_model(spark: SparkSession, data: DataFrame, test_share: float, seed: int) -> DataFrame:
     train, test = data.randomSplit([1.0 - test_share, test_share], seed)
     stages = [
         StringIndexer(inputCols=["hour_key", "zone_key"], outputCols=["hour_ix", "zone_ix"], handleInvalid="keep"),
@@ -279,7 +289,6 @@ def tip_likelihood_model(cleaned: DataFrame, test_share: float = 0.2, seed: int
                    F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).first()
     train_rows = train.count()
     base = m["base_rate"] or 0.0
-    spark = cleaned.sparkSession
     schema = ("train_rows bigint, test_rows bigint, base_rate double, mean_predicted double, "
               "auc double, accuracy double, majority_accuracy double")
     return spark.createDataFrame([(train_rows, m["test_rows"], base, m["mean_p"], float(auc), m["accuracy"],
@@ -327,19 +336,25 @@ def trip_category_model_calibration(processed: DataFrame, labels: tuple[str, ...
     training split; the held-out rows give, per actual and predicted category,
     the trips and their share of the actual category (the diagonal is recall).
     """
-    data = processed.select("trip_category", F.col("trip_distance").cast("double").alias("trip_distance"))
-    train, test = data.randomSplit([1.0 - test_share, test_share], seed)
-    indexer = StringIndexer(inputCol="trip_category", outputCol="label", stringOrderType="alphabetAsc")
-    stages = [indexer, VectorAssembler(inputCols=["trip_distance"], outputCol="features"),
-              DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=depth, seed=seed)]
-    model = Pipeline(stages=stages).fit(train)
-    names = model.stages[0].labels
-    mapping = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(float(i)), F.lit(n))])
-    scored = model.transform(test).withColumn("predicted_category", mapping[F.col("prediction")])
-    counts = scored.groupBy(F.col("trip_category").alias("actual_category"), "predicted_category").agg(
-        _n().alias("trips"))
-    totals = scored.groupBy(F.col("trip_category").alias("actual_category")).agg(_n().alias("_actual"))
-    return (counts.join(bounded_broadcast(totals), "actual_category")
-            .select("actual_category", "predicted_category", "trips",
-                    (F.col("trips") / F.col("_actual")).alias("share_of_actual")))
+    data = (processed.select("trip_category", F.col("trip_distance").cast("double").alias("trip_distance"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        train, test = data.randomSplit([1.0 - test_share, test_share], seed)
+        indexer = StringIndexer(inputCol="trip_category", outputCol="label", stringOrderType="alphabetAsc")
+        stages = [indexer, VectorAssembler(inputCols=["trip_distance"], outputCol="features"),
+                  DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=depth, seed=seed)]
+        model = Pipeline(stages=stages).fit(train)
+        names = model.stages[0].labels
+        mapping = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(float(i)), F.lit(n))])
+        scored = model.transform(test).withColumn("predicted_category", mapping[F.col("prediction")])
+        counts = scored.groupBy(F.col("trip_category").alias("actual_category"), "predicted_category").agg(
+            _n().alias("trips"))
+        totals = scored.groupBy(F.col("trip_category").alias("actual_category")).agg(_n().alias("_actual"))
+        table = (counts.join(bounded_broadcast(totals), "actual_category")
+                 .select("actual_category", "predicted_category", "trips",
+                         (F.col("trips") / F.col("_actual")).alias("share_of_actual")))
+        # At most one row per pair of category labels, so the table is small.
+        return processed.sparkSession.createDataFrame(table.collect(), table.schema)
+    finally:
+        data.unpersist()
 
