@@ -161,6 +161,16 @@ def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_row_counts(raw_trips(spark, data_dir))
 
 
+def midnight_crossing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept trips whose dropoff falls on a later date than the pickup, per pickup date."""
+    return quality.midnight_crossing_trips(clean_trips(raw_trips(spark, data_dir)))
+
+
+def file_landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each run date's listed files landed, relative to the date."""
+    return manifest.file_landing_latency(table(spark, data_dir, "file_manifest"))
+
+
 def store_and_forward_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of held-then-sent records per vendor."""
     return quality.store_and_forward_share(raw_trips(spark, data_dir))

@@ -85,3 +85,23 @@ def split_by_audit(trips: DataFrame, audit: DataFrame) -> tuple[DataFrame, DataF
     keep = tagged.where(F.col("_usable")).drop("_file", "_usable")
     quarantined = tagged.where(~F.col("_usable")).drop("_file", "_usable")
     return keep, quarantined
+
+
+def file_landing_latency(manifest: DataFrame) -> DataFrame:
+    """Per run date: when its listed files landed relative to the date itself.
+
+    Each file counts once.  The lag of a file is the time from the run date's
+    midnight to its landing, in hours; early files landed before the date began
+    (a load for that date may have run before they existed), late files landed
+    on a later day (a daily load of the date would have missed them).
+    """
+    files = listed_files(manifest).select("run_date", "landed_at")
+    start = F.col("run_date").cast("timestamp_ntz")
+    lag_hours = F.timestamp_diff("MICROSECOND", start, F.col("landed_at")) / F.lit(3_600_000_000.0)
+    next_day = F.date_add(F.col("run_date"), 1).cast("timestamp_ntz")
+    return (files.groupBy("run_date")
+            .agg(F.count(F.lit(1)).alias("files"), F.min("landed_at").alias("first_landed"),
+                 F.max("landed_at").alias("last_landed"),
+                 F.count_if(F.col("landed_at") < start).alias("early_files"),
+                 F.count_if(F.col("landed_at") >= next_day).alias("late_files"),
+                 F.max(lag_hours).alias("max_lag_hours")))

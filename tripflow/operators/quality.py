@@ -203,3 +203,19 @@ def zone_lookup_issues(zones: DataFrame) -> DataFrame:
         ))).alias("issue"),
     )
     return repeated.unionByName(shared).unionByName(flags).distinct()
+
+
+def midnight_crossing_trips(cleaned: DataFrame, dropoff: str = "tpep_dropoff_datetime") -> DataFrame:
+    """Per pickup date of kept trips: trips, trips ending on a later date, their
+    share, and the largest number of days between pickup and dropoff dates.
+
+    The pickup-date range keeps or drops a trip by its pickup alone, so trips
+    crossing midnight (or the quarter's end) show how much of the dropoff side
+    falls on another date.
+    """
+    days = F.date_diff(F.to_date(F.col(dropoff)), F.col("pickup_date"))
+    return (cleaned.groupBy("pickup_date")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(days > 0).alias("crossing"),
+                 F.max(days).alias("max_days"))
+            .select("pickup_date", "trips", "crossing", (F.col("crossing") / F.col("trips")).alias("share"),
+                    "max_days"))
