@@ -171,6 +171,11 @@ def file_landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.file_landing_latency(table(spark, data_dir, "file_manifest"))
 
 
+def schema_drift_by_run_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date, how many listed files drift from the raw contract, and in which columns."""
+    return manifest.schema_drift_by_run_date(table(spark, data_dir, "file_manifest"))
+
+
 def store_and_forward_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of held-then-sent records per vendor."""
     return quality.store_and_forward_share(raw_trips(spark, data_dir))

@@ -105,3 +105,27 @@ def file_landing_latency(manifest: DataFrame) -> DataFrame:
                  F.count_if(F.col("landed_at") < start).alias("early_files"),
                  F.count_if(F.col("landed_at") >= next_day).alias("late_files"),
                  F.max(lag_hours).alias("max_lag_hours")))
+
+
+def schema_drift_by_run_date(manifest: DataFrame, contract: tuple[tuple[str, str], ...] = RAW_CONTRACT) -> DataFrame:
+    """Per run date: listed files, unreadable ones, files missing or retyping a
+    contract column, files with extra columns, and the drifted column names.
+
+    Drift is judged per file as in `schema_drift`; the column names are made
+    distinct per date before they are gathered, so the list is bounded by the
+    width of the schema, not by the number of files.
+    """
+    files = listed_files(manifest).select("file_path", "run_date", "columns")
+    breaking = F.col("status").isin("missing", "type_changed")
+    drift = schema_drift(manifest, contract)
+    per_file = drift.groupBy("file_path").agg(F.max(breaking).alias("_drifted"),
+                                               F.max(F.col("status") == "extra").alias("_extra"))
+    names = (drift.where(breaking).join(files.select("file_path", "run_date"), "file_path")
+             .select("run_date", "column").distinct()
+             .groupBy("run_date").agg(F.array_join(F.array_sort(F.collect_list("column")), ",")
+                                      .alias("drifted_columns")))
+    counts = (files.join(per_file, "file_path", "left").groupBy("run_date")
+              .agg(F.count(F.lit(1)).alias("files"), F.count_if(F.col("columns").isNull()).alias("unreadable_files"),
+                   F.count_if(F.coalesce(F.col("_drifted"), F.lit(False))).alias("drifted_files"),
+                   F.count_if(F.coalesce(F.col("_extra"), F.lit(False))).alias("extra_column_files")))
+    return counts.join(names, "run_date", "left")
