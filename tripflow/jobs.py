@@ -285,6 +285,11 @@ def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.top_routes(processed_trips(spark, data_dir))
 
 
+def zone_pair_fare_per_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and mean amount per distance unit for each pickup-dropoff id pair."""
+    return dashboards.zone_pair_fare_per_distance(processed_trips(spark, data_dir))
+
+
 def route_distance_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.route_distance_median(processed_trips(spark, data_dir))
 

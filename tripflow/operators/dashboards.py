@@ -217,6 +217,18 @@ def top_routes(processed: DataFrame, k: int = 20) -> DataFrame:
             .select("rank", "pulocationid", "dolocationid", "trips", (F.col("trips") / total).alias("share")))
 
 
+def zone_pair_fare_per_distance(processed: DataFrame) -> DataFrame:
+    """Per id pair: trips, exact median and mean of the amount per distance unit,
+    for route-level pricing checks.
+
+    The exact median keeps one count per distinct value of the route, so a busy
+    route costs memory in its distinct fares per unit, not in its trips.
+    """
+    return (_routes(processed).groupBy(*ROUTE)
+            .agg(_n().alias("trips"), F.median("cost_per_km").alias("median_cost_per_km"),
+                 F.avg("cost_per_km").alias("mean_cost_per_km")))
+
+
 def route_distance_median(processed: DataFrame) -> DataFrame:
     """Exact median distance and duration per id pair."""
     return (_routes(processed).groupBy(*ROUTE)
