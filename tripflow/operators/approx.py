@@ -10,15 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def _n():
-    """Row count of a group."""
-    return F.count(F.lit(1))
+from tripflow.session import checkpoint_root
+
 ROUTE = ["pulocationid", "dolocationid"]
 
 # Accuracy of the quantile summaries: the rank error is at most 1 / accuracy of n.
 QUANTILE_ACCURACY = 1000
 
 
+def _n():
+    """Row count of a group."""
+    return F.count(F.lit(1))
+
+
 def _routes(processed: DataFrame) -> DataFrame:
     return processed.where(F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull())
 
@@ -49,9 +53,11 @@ def approx_heavy_routes(processed: DataFrame, share: float = 0.01) -> DataFrame:
 
     Route counts come from one partially aggregated pass (map-side combining
     absorbs the busiest routes), so the reported counts are exact and every
-    heavy route is found.  The total is a single number summed from the route
-    counts, and the threshold is applied as a literal filter.
+    heavy route is found.  The counts, one row per route, are checkpointed to the
+    shared checkpoint folder, so the total and the filter read them instead of
+    scanning the trips twice; the threshold is applied as a literal filter.
     """
-    counts = _routes(processed).groupBy(*ROUTE).agg(_n().alias("trips"))
+    checkpoint_root(processed.sparkSession)
+    counts = _routes(processed).groupBy(*ROUTE).agg(_n().alias("trips")).checkpoint()
     total = counts.agg(F.sum("trips")).first()[0] or 0
     return counts.where(F.col("trips") >= F.lit(share * total)).select(*ROUTE, "trips")

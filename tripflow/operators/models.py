@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from tripflow.operators.zones import BROADCAST_ROW_LIMIT, bounded_broadcast
 from tripflow.session import checkpoint_root
 
+
 def _n():
     """Row count of a group."""
     return F.count(F.lit(1))
 
+
 # Damping factor of the zone flow ranking.
 DAMPING = 0.85
 
