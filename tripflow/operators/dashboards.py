@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.trips import strip_ws
 from tripflow.operators.zones import attach_zones, bounded_broadcast
 from tripflow.rules import TripRules
+from tripflow.session import checkpoint_root
 
 def _n():
     """Row count of a group."""
@@ -208,9 +209,17 @@ def revenue_rollup(processed: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def top_routes(processed: DataFrame, k: int = 20) -> DataFrame:
-    """The `k` most travelled id pairs, with their share of all processed trips."""
-    counts = _routes(processed).groupBy(*ROUTE).agg(_n().alias("trips"))
-    total = processed.agg(_n()).scalar()
+    """The `k` most travelled id pairs, with their share of all processed trips.
+
+    One partially aggregated pass counts every id pair, NULL ids included, and
+    the counts (one row per pair) are checkpointed to the shared checkpoint
+    folder; the total and the top `k` both read them, so the trips are scanned
+    once.
+    """
+    checkpoint_root(processed.sparkSession)
+    pairs = processed.groupBy(*ROUTE).agg(_n().alias("trips")).checkpoint()
+    total = pairs.agg(F.sum("trips")).scalar()
+    counts = _routes(pairs)
     w = Window.orderBy(F.desc("trips"), "pulocationid", "dolocationid")
     top = counts.orderBy(F.desc("trips"), "pulocationid", "dolocationid").limit(k)
     return (top.withColumn("rank", F.row_number().over(w))
