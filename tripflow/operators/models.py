@@ -178,20 +178,21 @@ def fare_regression(processed: DataFrame) -> DataFrame:
 
     One pass computes means, variances and covariances with Spark's numerically
     stable merging aggregates; the two slopes solve the 2x2 normal equations of
-    the centred data and the intercept follows from the means.  A second pass
-    measures the root mean squared residual exactly.
+    the centred data and the intercept follows from the means.  With an
+    intercept the residuals have mean zero, so the mean squared residual is
+    var(y) - b1 cov(x1, y) - b2 cov(x2, y), taken from the same pass: the trips
+    are read once.
     """
     x1, x2, y = F.col("trip_distance"), F.col("trip_duration"), F.col("total_amount")
     s = processed.agg(_n().alias("n"), F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"),
-                      F.var_pop(x1).alias("v11"), F.var_pop(x2).alias("v22"),
+                      F.var_pop(x1).alias("v11"), F.var_pop(x2).alias("v22"), F.var_pop(y).alias("vyy"),
                       F.covar_pop(x1, x2).alias("v12"), F.covar_pop(x1, y).alias("c1"),
                       F.covar_pop(x2, y).alias("c2")).first()
     det = s["v11"] * s["v22"] - s["v12"] ** 2
     b1 = (s["v22"] * s["c1"] - s["v12"] * s["c2"]) / det
     b2 = (s["v11"] * s["c2"] - s["v12"] * s["c1"]) / det
     b0 = s["my"] - b1 * s["m1"] - b2 * s["m2"]
-    resid = y - (F.lit(b0) + F.lit(b1) * x1 + F.lit(b2) * x2)
-    mse = processed.agg(F.avg(resid * resid)).first()[0]
+    mse = max(s["vyy"] - b1 * s["c1"] - b2 * s["c2"], 0.0)
     spark = processed.sparkSession
     schema = "intercept double, b_distance double, b_duration double, n bigint, rmse double"
     return spark.createDataFrame([(float(b0), float(b1), float(b2), int(s["n"]), math.sqrt(mse))], schema)
