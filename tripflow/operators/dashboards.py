@@ -163,6 +163,7 @@ def hour_of_week_profile(processed: DataFrame, start: dt.date = TripRules.start,
     dow = ((F.dayofweek("pickup_date") + 5) % 7) + 1
     prof = processed.groupBy(dow.alias("day_of_week"), "pickup_hour").agg(_n().alias("trips"))
     days = days.select((((F.col("_dw") + 5) % 7) + 1).alias("day_of_week"), "days")
+    # `days` has at most seven rows, one per weekday.
     return (prof.join(F.broadcast(days), "day_of_week", "left")
             .withColumn("avg_trips", F.col("trips") / F.col("days"))
             .select("day_of_week", "pickup_hour", "trips", "days", "avg_trips"))
