@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.alerts import decoded_columns
 from tripflow.functions.trips import strip_ws
+from tripflow.operators.zones import bounded_broadcast
 from tripflow.rules import DAILY_LOAD_JOB, FAILED_STATES, TERMINAL_STATES, UNFINISHED_STATES
 
 def _n():
@@ -159,30 +160,28 @@ def alert_run_match(decoded: DataFrame, runs: DataFrame, prefix: str = "trip-etl
                     job_name: str = DAILY_LOAD_JOB) -> DataFrame:
     """Attach each matching alert to the run most recently started at or before it.
 
-    An as-of join without pairs: alerts and runs are unioned and bucketed by day;
-    within a day a running max over start order finds the latest run so far, and
-    the latest run of all earlier days (one row per day, carried forward over the
-    few day rows) covers alerts that precede the day's first run.
+    An as-of join without pairs and without moving the alerts: runs are gathered
+    per start day with the latest run of all earlier days carried forward (one
+    row per day, so the table is small and broadcast behind a size check).  Each
+    alert then takes the latest of its day's runs started by its arrival, or the
+    carried run, with built-in array functions; a day holding many alerts is
+    never gathered in one task.
     """
     alerts = decoded.where(F.col("alarm_name").startswith(prefix))
     cur = latest_observation(runs.where(F.col("job_name") == job_name))
-    run_struct = F.struct(F.col("started_on"), F.col("run_id"), F.col("state"))
-    ev_runs = cur.select(F.col("started_on").alias("ts"), F.lit(0).alias("kind"), run_struct.alias("run"),
-                         F.lit(None).cast("bigint").alias("alert_id"), F.lit(None).cast("string").alias("alarm_name"))
-    ev_alerts = alerts.select(F.col("received_at").alias("ts"), F.lit(1).alias("kind"),
-                              F.lit(None).cast(ev_runs.schema["run"].dataType).alias("run"),
-                              "alert_id", "alarm_name")
-    ev = ev_runs.unionByName(ev_alerts).withColumn("day", F.to_date("ts"))
-    w = (Window.partitionBy("day").orderBy("ts", "kind", F.col("run.run_id"))
-         .rowsBetween(Window.unboundedPreceding, 0))
-    ev = ev.withColumn("_so_far", F.max("run").over(w))
-    day_last = ev_runs.groupBy(F.to_date("ts").alias("day")).agg(F.max("run").alias("_day_last"))
+    run = F.struct(F.col("started_on"), F.col("run_id"), F.col("state"))
+    per_day = (cur.groupBy(F.to_date("started_on").alias("day"))
+               .agg(F.collect_list(run).alias("_runs"), F.max(run).alias("_day_last")))
+    alert_days = alerts.select(F.to_date("received_at").alias("day")).distinct()
     carry = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (ev.select("day").distinct().join(day_last, "day", "left")
-            .withColumn("_before", F.max("_day_last").over(carry)).select("day", "_before"))
-    matched = (ev.where(F.col("kind") == 1).join(days, "day", "left")
-               .withColumn("_m", F.greatest(F.col("_so_far"), F.col("_before"))))
+    days = (alert_days.join(per_day, "day", "full")
+            .withColumn("_before", F.max("_day_last").over(carry)).select("day", "_runs", "_before"))
+    arrived = alerts.withColumn("day", F.to_date("received_at"))
+    today = F.array_max(F.filter(F.col("_runs"), lambda r: r["started_on"] <= F.col("received_at")))
+    matched = (arrived.join(bounded_broadcast(days), "day", "left")
+               .withColumn("_m", F.greatest(today, F.col("_before"))))
     return matched.select("alert_id", "alarm_name", F.col("_m.run_id").alias("run_id"),
                           F.col("_m.state").alias("run_state"),
                           F.when(F.col("_m").isNotNull(),
-                                 F.timestamp_diff("SECOND", F.col("_m.started_on"), F.col("ts"))).alias("lag_s"))
+                                 F.timestamp_diff("SECOND", F.col("_m.started_on"), F.col("received_at")))
+                          .alias("lag_s"))
