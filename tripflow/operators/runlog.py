@@ -90,12 +90,23 @@ def job_run_stats(runs: DataFrame) -> DataFrame:
 def failure_streaks(runs: DataFrame) -> DataFrame:
     """Per job, the longest run of consecutive finished runs that did not succeed.
 
-    Gaps and islands: a running count of successes in start order numbers the
-    streaks, which are then measured with plain aggregations.
+    Gaps and islands: the number of successes before a run, in start order,
+    numbers the streaks, which are then measured with partial aggregations.
+    That count is built in two levels so that a busy job is never sorted in one
+    task: a running count within each (job, hour) bucket, plus the successes of
+    the job's earlier buckets, taken from a table of one row per bucket.
     """
     cur = latest_observation(runs).where(~F.col("state").isin(*UNFINISHED_STATES))
-    order = Window.partitionBy("job_name").orderBy("started_on", "run_id").rowsBetween(Window.unboundedPreceding, 0)
-    cur = cur.withColumn("_island", F.sum(F.when(F.col("state") == "SUCCEEDED", 1).otherwise(0)).over(order))
+    success = F.when(F.col("state") == "SUCCEEDED", 1).otherwise(0)
+    cur = cur.withColumn("_bucket", F.date_trunc("hour", F.col("started_on")))
+    within = (Window.partitionBy("job_name", "_bucket").orderBy("started_on", "run_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    cur = cur.withColumn("_local", F.sum(success).over(within))
+    earlier = Window.partitionBy("job_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (cur.groupBy("job_name", "_bucket").agg(F.sum(success).alias("_s"))
+               .select("job_name", "_bucket", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_offset")))
+    cur = (cur.join(bounded_broadcast(offsets), ["job_name", "_bucket"])
+           .withColumn("_island", F.col("_offset") + F.col("_local")))
     streaks = (cur.where(F.col("state") != "SUCCEEDED").groupBy("job_name", "_island")
                .agg(_n().alias("len"), F.min(F.struct("started_on", "run_id")).alias("_first"),
                     F.max(F.struct("started_on", "run_id")).alias("_last")))
