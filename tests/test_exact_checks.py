@@ -23,9 +23,11 @@ def processed(spark, small_dir) -> pd.DataFrame:
     return jobs.process_trips(spark, small_dir).toPandas()
 
 
-@pytest.fixture(scope="module")
-def runs(spark, small_dir) -> pd.DataFrame:
-    return jobs.table(spark, small_dir, "job_runs").toPandas()
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def run_log(request, spark, data_root) -> tuple[str, pd.DataFrame]:
+    """A table folder and its run log, for the small tables and the odd copy."""
+    folder = str(data_root / request.param)
+    return folder, jobs.table(spark, folder, "job_runs").toPandas()
 
 
 def test_zone_flow_rank_matches_dense_power_iteration(spark, small_dir, processed):
@@ -109,19 +111,21 @@ def _current_runs(runs: pd.DataFrame) -> pd.DataFrame:
     return latest.reset_index(drop=True)
 
 
-def test_latest_run_brute_force(spark, small_dir, runs):
+def test_latest_run_brute_force(spark, run_log):
+    folder, runs = run_log
     current = _current_runs(runs)
     expected = {}
     for job, group in current.groupby("job_name"):
         top = group.sort_values(["started_on", "run_id"]).iloc[-1]
         expected[job] = (top.run_id, top.state, top.state == "RUNNING")
-    got = jobs.latest_run(spark, small_dir).toPandas()
+    got = jobs.latest_run(spark, folder).toPandas()
     assert len(got) == len(expected)
     for row in got.itertuples():
         assert expected[row.job_name] == (row.run_id, row.state, bool(row.is_running))
 
 
-def test_failure_streaks_brute_force(spark, small_dir, runs):
+def test_failure_streaks_brute_force(spark, run_log):
+    folder, runs = run_log
     current = _current_runs(runs)
     finished = current[~current.state.isin(["RUNNING", "STARTING"])]
     expected = {}
@@ -136,7 +140,7 @@ def test_failure_streaks_brute_force(spark, small_dir, runs):
             if length > best:
                 best, start, end = length, first, run.started_on
         expected[job] = (best, start, end)
-    got = jobs.failure_streaks(spark, small_dir).toPandas()
+    got = jobs.failure_streaks(spark, folder).toPandas()
     assert len(got) == len(expected)
     for row in got.itertuples():
         best, start, end = expected[row.job_name]
