@@ -18,9 +18,11 @@ import pytest
 from tripflow import jobs
 
 
-@pytest.fixture(scope="module")
-def processed(spark, small_dir) -> pd.DataFrame:
-    return jobs.process_trips(spark, small_dir).toPandas()
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def trip_set(request, spark, data_root) -> tuple[str, pd.DataFrame]:
+    """A table folder and its processed trips, for the small tables and the odd copy."""
+    folder = str(data_root / request.param)
+    return folder, jobs.process_trips(spark, folder).toPandas()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -30,7 +32,8 @@ def run_log(request, spark, data_root) -> tuple[str, pd.DataFrame]:
     return folder, jobs.table(spark, folder, "job_runs").toPandas()
 
 
-def test_zone_flow_rank_matches_dense_power_iteration(spark, small_dir, processed):
+def test_zone_flow_rank_matches_dense_power_iteration(spark, trip_set):
+    folder, processed = trip_set
     trips = processed.dropna(subset=["pulocationid", "dolocationid"])
     nodes = np.array(sorted(set(trips.pulocationid.astype(int)) | set(trips.dolocationid.astype(int))))
     index = {v: i for i, v in enumerate(nodes)}
@@ -48,29 +51,31 @@ def test_zone_flow_rank_matches_dense_power_iteration(spark, small_dir, processe
             r = nxt
             break
         r = nxt
-    got = jobs.zone_flow_rank(spark, small_dir).toPandas().set_index("location_id")["rank"]
+    got = jobs.zone_flow_rank(spark, folder).toPandas().set_index("location_id")["rank"]
     assert sorted(got.index) == list(nodes)
     assert math.isclose(got.sum(), 1.0, rel_tol=1e-9)
     for v, expected in zip(nodes, r):
         assert math.isclose(got[v], expected, rel_tol=1e-6), (v, got[v], expected)
 
 
-def test_fare_regression_matches_least_squares(spark, small_dir, processed):
+def test_fare_regression_matches_least_squares(spark, trip_set):
+    folder, processed = trip_set
     x = np.column_stack([np.ones(len(processed)), processed.trip_distance, processed.trip_duration])
     y = processed.total_amount.to_numpy()
     beta, *_ = np.linalg.lstsq(x, y, rcond=None)
     rmse = math.sqrt(np.mean((y - x @ beta) ** 2))
-    row = jobs.fare_regression(spark, small_dir).first()
+    row = jobs.fare_regression(spark, folder).first()
     assert row.n == len(processed)
     for got, expected in zip([row.intercept, row.b_distance, row.b_duration, row.rmse], [*beta, rmse]):
         assert math.isclose(got, expected, rel_tol=1e-6, abs_tol=1e-9)
 
 
-def test_heavy_routes_bounds(spark, small_dir, processed):
+def test_heavy_routes_bounds(spark, trip_set):
+    folder, processed = trip_set
     trips = processed.dropna(subset=["pulocationid", "dolocationid"])
     n = len(trips)
     exact = trips.groupby(["pulocationid", "dolocationid"]).size()
-    got = jobs.approx_heavy_routes(spark, small_dir).toPandas()
+    got = jobs.approx_heavy_routes(spark, folder).toPandas()
     found = {(r.pulocationid, r.dolocationid): r.trips for r in got.itertuples()}
     for key, count in exact.items():
         if count >= 0.01 * n:
@@ -80,20 +85,22 @@ def test_heavy_routes_bounds(spark, small_dir, processed):
         assert exact[key] <= approx <= exact[key] + 0.001 * n
 
 
-def test_distinct_routes_daily_within_five_percent(spark, small_dir, processed):
+def test_distinct_routes_daily_within_five_percent(spark, trip_set):
+    folder, processed = trip_set
     trips = processed.dropna(subset=["pulocationid", "dolocationid"])
     exact = trips.groupby("pickup_date").agg(
         trips=("pulocationid", "size"),
         routes=("pulocationid", lambda s: len(set(zip(s, trips.loc[s.index, "dolocationid"])))))
-    got = jobs.approx_distinct_routes_daily(spark, small_dir).toPandas().set_index("pickup_date")
+    got = jobs.approx_distinct_routes_daily(spark, folder).toPandas().set_index("pickup_date")
     assert sorted(got.index) == sorted(exact.index)
     for day, row in exact.iterrows():
         assert got.loc[day, "trips"] == row.trips
         assert abs(got.loc[day, "routes"] - row.routes) <= 0.05 * row.routes
 
 
-def test_duration_quantiles_rank_error(spark, small_dir, processed):
-    got = jobs.approx_duration_quantiles(spark, small_dir).toPandas().set_index("trip_category")
+def test_duration_quantiles_rank_error(spark, trip_set):
+    folder, processed = trip_set
+    got = jobs.approx_duration_quantiles(spark, folder).toPandas().set_index("trip_category")
     for category, group in processed.groupby("trip_category"):
         values = np.sort(group.trip_duration.to_numpy())
         n = len(values)
