@@ -29,22 +29,27 @@ PROCESSED_TABLE = "processed_trips"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table `name` in the folder `data_dir`."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table `name` read from the folder `data_dir`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trip records."""
     return table(spark, data_dir, "trip_records")
 
 
 def processed_trips(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
+    """The raw trips cleaned and enriched by `rules`."""
     return pipeline.process_trips(raw_trips(spark, data_dir), rules)
 
 
 def zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup."""
     return table(spark, data_dir, "taxi_zones")
 
 
@@ -214,74 +219,92 @@ def audit_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboards -------------------------------------------------------------------
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean duration per pickup date and hour."""
     return dashboards.hourly_demand(processed_trips(spark, data_dir))
 
 
 def fare_efficiency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cost per minute and per distance unit by pickup hour and trip category."""
     return dashboards.fare_efficiency_by_hour(processed_trips(spark, data_dir))
 
 
 def category_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of Short, Medium and Long trips in each pickup month."""
     return dashboards.category_mix_by_month(processed_trips(spark, data_dir))
 
 
 def passenger_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per passenger count within each vendor, with the vendor share."""
     return dashboards.passenger_count_distribution(processed_trips(spark, data_dir))
 
 
 def top_dropoffs_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent dropoff ids of each pickup id."""
     return dashboards.top_dropoffs_per_zone(processed_trips(spark, data_dir))
 
 
 def busiest_pickup_zones_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup zones of each pickup date, with their names."""
     return dashboards.busiest_pickup_zones_daily(processed_trips(spark, data_dir), zone_table(spark, data_dir))
 
 
 def zone_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean distance and mean duration per pickup zone and date."""
     return dashboards.zone_daily_stats(processed_trips(spark, data_dir))
 
 
 def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and trip share by payment type for each pickup month."""
     return dashboards.payment_mix_monthly(processed_trips(spark, data_dir))
 
 
 def vendor_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, passengers, revenue and zero-passenger trips per vendor and date."""
     return dashboards.vendor_daily_summary(processed_trips(spark, data_dir))
 
 
 def tip_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips over fares of card-paid trips, per pickup zone."""
     return dashboards.tip_rate_by_zone(clean_trips(raw_trips(spark, data_dir)))
 
 
 def airport_trips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips from, to and between airport zones, with their revenue."""
     return dashboards.airport_trips_daily(processed_trips(spark, data_dir), zone_table(spark, data_dir))
 
 
 def borough_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between pickup and dropoff boroughs."""
     return dashboards.borough_matrix(processed_trips(spark, data_dir), zone_table(spark, data_dir))
 
 
 def unknown_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose pickup or dropoff id has no zone in the lookup, by side and id."""
     return dashboards.unknown_zone_trips(processed_trips(spark, data_dir), zone_table(spark, data_dir))
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trips per weekday and hour over the quarter."""
     return dashboards.hour_of_week_profile(processed_trips(spark, data_dir))
 
 
 def rolling_7day_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and date, trips in the seven days ending that date."""
     return dashboards.rolling_7day_zone_trips(processed_trips(spark, data_dir))
 
 
 def zone_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change in trips per pickup zone."""
     return dashboards.zone_month_growth(processed_trips(spark, data_dir))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by borough, zone and month with borough, month and grand subtotals."""
     return dashboards.revenue_rollup(processed_trips(spark, data_dir), zone_table(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most travelled id pairs, with their share of all trips."""
     return dashboards.top_routes(processed_trips(spark, data_dir))
 
 
@@ -291,92 +314,113 @@ def zone_pair_fare_per_distance(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def route_distance_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median distance and duration per id pair."""
     return dashboards.route_distance_median(processed_trips(spark, data_dir))
 
 
 # Approximate aggregates -------------------------------------------------------
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration percentiles (50, 90, 99) per trip category."""
     return approx.approx_duration_quantiles(processed_trips(spark, data_dir))
 
 
 def approx_distinct_routes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and approximate distinct id pairs per pickup date."""
     return approx.approx_distinct_routes_daily(processed_trips(spark, data_dir))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id pairs carrying at least one percent of trips."""
     return approx.approx_heavy_routes(processed_trips(spark, data_dir))
 
 
 def approx_median_fare_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median amount per pickup zone."""
     return approx.approx_median_fare_by_zone(processed_trips(spark, data_dir))
 
 
 # Models -----------------------------------------------------------------------
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each zone in the trip flow network."""
     return models.zone_flow_rank(processed_trips(spark, data_dir))
 
 
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fare model on distance and duration, with its RMSE."""
     return models.fare_regression(processed_trips(spark, data_dir))
 
 
 def fare_residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose amount is far from the fitted fare model."""
     return models.fare_residual_outliers(processed_trips(spark, data_dir))
 
 
 def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out metrics of a logistic model of whether a card trip is tipped."""
     return models.tip_likelihood_model(clean_trips(raw_trips(spark, data_dir)))
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day hourly trips expected per pickup zone."""
     return models.zone_demand_forecast(processed_trips(spark, data_dir))
 
 
 def trip_category_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip categories predicted from distance alone against the actual ones."""
     return models.trip_category_model_calibration(processed_trips(spark, data_dir))
 
 
 # Run logs and alerts ----------------------------------------------------------
 
 def decode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failure notification decoded into alarm name, reason and parse status."""
     return runlog.decode_alerts(table(spark, data_dir, "alerts"))
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's most recent run and whether it is still running."""
     return runlog.latest_run(table(spark, data_dir, "job_runs"))
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retry run classified recovered, needing intervention or pending."""
     return runlog.retry_outcomes(table(spark, data_dir, "job_runs"))
 
 
 def job_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: runs by final state, retries, success rate and median run time."""
     return runlog.job_run_stats(table(spark, data_dir, "job_runs"))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, the longest streak of finished runs that did not succeed."""
     return runlog.failure_streaks(table(spark, data_dir, "job_runs"))
 
 
 def daily_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date of the daily load: attempts, first and last state, recovery."""
     return runlog.daily_load_status(table(spark, data_dir, "job_runs"))
 
 
 def error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs with an error per job and first line of the error message."""
     return runlog.error_classes(table(spark, data_dir, "job_runs"))
 
 
 def alert_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded alerts per day, alarm name, reason and status."""
     return runlog.alert_summary_daily(runlog.decode_alerts(table(spark, data_dir, "alerts")))
 
 
 def dedupe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest delivery of each notification message and its delivery count."""
     return runlog.dedupe_alerts(table(spark, data_dir, "alerts"))
 
 
 def alert_run_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip-load alert with the daily load run last started before it."""
     return runlog.alert_run_match(runlog.decode_alerts(table(spark, data_dir, "alerts")),
                                   table(spark, data_dir, "job_runs"))
 
@@ -384,38 +428,45 @@ def alert_run_match(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams over the tables ------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Fresh output and checkpoint folders for one run of stream job `name`."""
     base = work_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
 def streaming_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup zone in 15-minute windows, over the trip stream."""
     out, ck = _stream_dirs(spark, "stream_zone_windows")
     return streams.streaming_zone_windows(spark, table_path(data_dir, "trip_records"), RAW_TRIP_SCHEMA, out, ck)
 
 
 def streaming_windows_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed zone counts over the trip stream, dropping rows over an hour late."""
     out, ck = _stream_dirs(spark, "stream_watermark")
     return streams.streaming_windows_with_watermark(spark, table_path(data_dir, "trip_records"),
                                                     RAW_TRIP_SCHEMA, out, ck)
 
 
 def streaming_trip_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone trip matrix kept current over the raw trip stream."""
     out, ck = _stream_dirs(spark, "stream_trip_matrix")
     return streams.streaming_trip_matrix(spark, table_path(data_dir, "trip_records"), RAW_TRIP_SCHEMA,
                                          zone_table(spark, data_dir), out, ck)
 
 
 def streaming_run_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning counts per batch kept current over the raw trip stream."""
     out, ck = _stream_dirs(spark, "stream_run_date_audit")
     return streams.streaming_run_date_audit(spark, table_path(data_dir, "trip_records"), RAW_TRIP_SCHEMA, out, ck)
 
 
 def streaming_decode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notifications decoded as they arrive."""
     out, ck = _stream_dirs(spark, "stream_decode_alerts")
     return streams.streaming_decode_alerts(spark, table_path(data_dir, "alerts"), ALERT_SCHEMA, out, ck)
 
 
 def streaming_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's latest run kept current over the run-status stream."""
     out, ck = _stream_dirs(spark, "stream_latest_run")
     return streams.streaming_latest_run(spark, table_path(data_dir, "job_runs"), JOB_RUN_SCHEMA, out, ck)
 
