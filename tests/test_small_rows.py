@@ -134,3 +134,45 @@ def test_latest_run_ties_go_to_greatest_run_id(spark):
     ], "run_id string, job_name string, started_on timestamp_ntz, state string, observed_at timestamp_ntz")
     got = {r.job_name: (r.run_id, r.state, r.is_running) for r in runlog.latest_run(runs).collect()}
     assert got == {"etl": ("r2", "RUNNING", True), "other": ("r0", "STARTING", False)}
+
+
+def test_alert_run_match_across_partitions(spark):
+    """The ordered scan against a row-by-row search: a busy instant spread over
+    partitions, alerts before any run, a run started at an alert's arrival, tied
+    start times, a run observed twice, another job and an alert without arrival."""
+    t0 = dt.datetime(2024, 1, 1)
+    sec = dt.timedelta(seconds=1)
+    runs = [
+        ("r05", "trip_etl_daily", t0 + 100 * sec, "FAILED", t0 + 101 * sec),
+        ("r10", "trip_etl_daily", t0 + 100 * sec, "SUCCEEDED", t0 + 102 * sec),   # tie: greater run_id wins
+        ("r20", "trip_etl_daily", t0 + 500 * sec, "STARTING", t0 + 500 * sec),
+        ("r20", "trip_etl_daily", t0 + 500 * sec, "RUNNING", t0 + 600 * sec),     # later observation wins
+        ("r30", "trip_etl_daily", t0 + 3000 * sec, "SUCCEEDED", t0 + 3100 * sec),
+        ("x99", "other_job", t0 + 200 * sec, "FAILED", t0 + 200 * sec),
+    ]
+    alerts = [(i, "trip-etl-failure", t0 + (i // 3) * sec) for i in range(4000)]
+    alerts += [(5000 + i, "trip-etl-failure", t0 + 700 * sec) for i in range(1500)]   # one busy instant
+    alerts += [(9000, "trip-etl-late", t0 + 3000 * sec), (9001, "trip-etl-late", None),
+               (9002, "other-alarm", t0 + 900 * sec)]
+    runs_df = spark.createDataFrame(
+        runs, "run_id string, job_name string, started_on timestamp_ntz, state string, observed_at timestamp_ntz")
+    alerts_df = spark.createDataFrame(alerts, "alert_id bigint, alarm_name string, received_at timestamp_ntz")
+    got = {r.alert_id: (r.run_id, r.run_state, r.lag_s)
+           for r in runlog.alert_run_match(alerts_df, runs_df).collect()}
+
+    latest = {}
+    for run_id, job, started, state, seen in runs:
+        if job == "trip_etl_daily" and (run_id not in latest or seen > latest[run_id][2]):
+            latest[run_id] = (started, state, seen)
+    want = {}
+    for alert_id, name, received in alerts:
+        if not name.startswith("trip-etl"):
+            continue
+        before = [(s, rid, st) for rid, (s, st, _) in latest.items() if received is not None and s <= received]
+        if before:
+            s, rid, st = max(before)
+            want[alert_id] = (rid, st, int((received - s).total_seconds()))
+        else:
+            want[alert_id] = (None, None, None)
+    assert got == want
+    assert got[9000] == ("r30", "SUCCEEDED", 0) and got[0] == (None, None, None)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.alerts import decoded_columns
 from tripflow.functions.trips import strip_ws
 from tripflow.operators.zones import bounded_broadcast
+from tripflow.session import checkpoint_root
 from tripflow.rules import DAILY_LOAD_JOB, FAILED_STATES, TERMINAL_STATES, UNFINISHED_STATES
 
 def _n():
@@ -171,26 +172,46 @@ def alert_run_match(decoded: DataFrame, runs: DataFrame, prefix: str = "trip-etl
                     job_name: str = DAILY_LOAD_JOB) -> DataFrame:
     """Attach each matching alert to the run most recently started at or before it.
 
-    An as-of join without pairs and without moving the alerts: runs are gathered
-    per start day with the latest run of all earlier days carried forward (one
-    row per day, so the table is small and broadcast behind a size check).  Each
-    alert then takes the latest of its day's runs started by its arrival, or the
-    carried run, with built-in array functions; a day holding many alerts is
-    never gathered in one task.
+    An as-of join as a distributed ordered scan, with no pairs and no group
+    gathered in one place: alerts and runs are range-partitioned together on
+    (time, runs first, run_id, alert_id), so one busy instant or day spreads over
+    several partitions, and each row keeps the id of its range.  Within a range a
+    running max over the rows so far gives each alert the latest run before it;
+    the latest run of all earlier ranges (one row per range id, so the table is
+    bounded by the partition count and broadcast) fills alerts whose range holds
+    no earlier run.  The ranged rows are checkpointed, so the range ids the carry
+    relies on stay fixed even if an executor is lost and a stage re-runs.  An
+    alert without an arrival time sorts ahead of every run, so it matches none.
     """
-    alerts = decoded.where(F.col("alarm_name").startswith(prefix))
-    cur = latest_observation(runs.where(F.col("job_name") == job_name))
-    run = F.struct(F.col("started_on"), F.col("run_id"), F.col("state"))
-    per_day = (cur.groupBy(F.to_date("started_on").alias("day"))
-               .agg(F.collect_list(run).alias("_runs"), F.max(run).alias("_day_last")))
-    alert_days = alerts.select(F.to_date("received_at").alias("day")).distinct()
-    carry = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (alert_days.join(per_day, "day", "full")
-            .withColumn("_before", F.max("_day_last").over(carry)).select("day", "_runs", "_before"))
-    arrived = alerts.withColumn("day", F.to_date("received_at"))
-    today = F.array_max(F.filter(F.col("_runs"), lambda r: r["started_on"] <= F.col("received_at")))
-    matched = (arrived.join(bounded_broadcast(days), "day", "left")
-               .withColumn("_m", F.greatest(today, F.col("_before"))))
+    spark = decoded.sparkSession
+    alerts = decoded.where(F.col("alarm_name").startswith(prefix)).select(
+        F.col("alert_id").cast("bigint"), "alarm_name", "received_at")
+    cur = latest_observation(runs.where(F.col("job_name") == job_name)).where(F.col("started_on").isNotNull())
+
+    def none(df: DataFrame, name: str) -> Column:
+        return F.lit(None).cast(df.schema[name].dataType).alias(name)
+
+    ev_runs = cur.select(F.col("started_on").alias("_t"), F.lit(0).alias("_kind"), none(alerts, "alert_id"),
+                         none(alerts, "alarm_name"), none(alerts, "received_at"),
+                         "started_on", "run_id", "state")
+    ev_alerts = alerts.select(F.col("received_at").alias("_t"), F.lit(1).alias("_kind"), "alert_id",
+                             "alarm_name", "received_at", none(cur, "started_on"), none(cur, "run_id"),
+                             none(cur, "state"))
+    order = ["_t", "_kind", "run_id", "alert_id"]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    ranged = (ev_runs.unionByName(ev_alerts).repartitionByRange(parts, *order)
+              .select(F.spark_partition_id().alias("_pid"), "*").checkpoint())
+    run = F.when(F.col("_kind") == 0, F.struct("started_on", "run_id", "state"))
+    so_far = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = ranged.withColumn("_own", F.max(run).over(so_far)).where(F.col("_kind") == 1)
+    closing = ranged.groupBy("_pid").agg(F.max(run).alias("_last"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pids = spark.range(parts).select(F.col("id").cast("int").alias("_pid"))
+    carry = (pids.join(closing, "_pid", "left")
+             .select("_pid", F.max("_last").over(earlier).alias("_carry")))
+    matched = (filled.join(F.broadcast(carry), "_pid", "left")
+               .select("alert_id", "alarm_name", "received_at", F.coalesce("_own", "_carry").alias("_m")))
     return matched.select("alert_id", "alarm_name", F.col("_m.run_id").alias("run_id"),
                           F.col("_m.state").alias("run_state"),
                           F.when(F.col("_m").isNotNull(),
