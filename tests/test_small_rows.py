@@ -176,3 +176,34 @@ def test_alert_run_match_across_partitions(spark):
             want[alert_id] = (None, None, None)
     assert got == want
     assert got[9000] == ("r30", "SUCCEEDED", 0) and got[0] == (None, None, None)
+
+
+def test_failure_streaks_across_ranges(spark):
+    """One busy hour of one job spread over several ranges, with streaks that
+    cross range boundaries, against a row-by-row count."""
+    t0 = dt.datetime(2024, 1, 1, 3)
+    runs, want = [], {}
+    for job, n, period in [("busy", 4000, 7), ("quiet", 40, 3)]:
+        best = length = 0
+        start = end = first = None
+        for i in range(n):
+            started = t0 + dt.timedelta(milliseconds=i)
+            state = "SUCCEEDED" if i % period == 0 or (job == "busy" and i % 1000 == 999) else "FAILED"
+            if job == "busy" and 1500 <= i < 2600:
+                state = "FAILED"          # one long streak in the middle of the hour
+            runs.append((f"{job}-{i:05d}", job, started, state, started))
+            if state == "SUCCEEDED":
+                length = 0
+                continue
+            length += 1
+            first = started if length == 1 else first
+            if length > best:
+                best, start, end = length, first, started
+        want[job] = (best, start, end)
+    runs.append(("busy-late", "busy", t0, "RUNNING", t0))   # unfinished, not counted
+    df = spark.createDataFrame(
+        runs, "run_id string, job_name string, started_on timestamp_ntz, state string, observed_at timestamp_ntz")
+    got = {r.job_name: (r.longest_streak, r.streak_start, r.streak_end)
+           for r in runlog.failure_streaks(df).collect()}
+    assert got == want
+    assert got["busy"][0] == 1105          # runs 1499 to 2603: between the successes at 1498 and 2604

@@ -88,25 +88,43 @@ def job_run_stats(runs: DataFrame) -> DataFrame:
                     F.col("median_execution_s").cast("double")))
 
 
+def _ranged(df: DataFrame, order: list[str]) -> DataFrame:
+    """`df` range-partitioned on `order`, each row tagged with its range id (`_pid`,
+    ascending with the key) and checkpointed to the shared checkpoint folder.
+
+    Ranges split even one hot key value over several partitions when `order`
+    ends in a unique column.  The checkpoint fixes the ids: a re-run stage would
+    otherwise sample new range bounds from rows arriving in another order.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    return df.repartitionByRange(parts, *order).select(F.spark_partition_id().alias("_pid"), "*").checkpoint()
+
+
 def failure_streaks(runs: DataFrame) -> DataFrame:
     """Per job, the longest run of consecutive finished runs that did not succeed.
 
     Gaps and islands: the number of successes before a run, in start order,
     numbers the streaks, which are then measured with partial aggregations.
-    That count is built in two levels so that a busy job is never sorted in one
-    task: a running count within each (job, hour) bucket, plus the successes of
-    the job's earlier buckets, taken from a table of one row per bucket.
+    That count is an ordered scan, so a busy job or hour is never sorted in one
+    task: the runs are range-partitioned on (job, start, run id), counted within
+    each range, and offset by the job's successes in earlier ranges, taken from a
+    table of one row per (job, range), at most one per range plus one per job.
     """
     cur = latest_observation(runs).where(~F.col("state").isin(*UNFINISHED_STATES))
     success = F.when(F.col("state") == "SUCCEEDED", 1).otherwise(0)
-    cur = cur.withColumn("_bucket", F.date_trunc("hour", F.col("started_on")))
-    within = (Window.partitionBy("job_name", "_bucket").orderBy("started_on", "run_id")
+    order = ["job_name", "started_on", "run_id"]
+    cur = _ranged(cur, order)
+    within = (Window.partitionBy("_pid", "job_name").orderBy(*order[1:])
               .rowsBetween(Window.unboundedPreceding, 0))
     cur = cur.withColumn("_local", F.sum(success).over(within))
-    earlier = Window.partitionBy("job_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (cur.groupBy("job_name", "_bucket").agg(F.sum(success).alias("_s"))
-               .select("job_name", "_bucket", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_offset")))
-    cur = (cur.join(bounded_broadcast(offsets), ["job_name", "_bucket"])
+    earlier = Window.partitionBy("job_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (cur.groupBy("job_name", "_pid").agg(F.sum(success).alias("_s"))
+               .select(F.col("job_name").alias("_job"), F.col("_pid").alias("_range"),
+                       F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_offset")))
+    same = F.col("job_name").eqNullSafe(F.col("_job")) & (F.col("_pid") == F.col("_range"))
+    cur = (cur.join(bounded_broadcast(offsets), same)
            .withColumn("_island", F.col("_offset") + F.col("_local")))
     streaks = (cur.where(F.col("state") != "SUCCEEDED").groupBy("job_name", "_island")
                .agg(_n().alias("len"), F.min(F.struct("started_on", "run_id")).alias("_first"),
@@ -179,9 +197,8 @@ def alert_run_match(decoded: DataFrame, runs: DataFrame, prefix: str = "trip-etl
     running max over the rows so far gives each alert the latest run before it;
     the latest run of all earlier ranges (one row per range id, so the table is
     bounded by the partition count and broadcast) fills alerts whose range holds
-    no earlier run.  The ranged rows are checkpointed, so the range ids the carry
-    relies on stay fixed even if an executor is lost and a stage re-runs.  An
-    alert without an arrival time sorts ahead of every run, so it matches none.
+    no earlier run.  An alert without an arrival time sorts ahead of every run,
+    so it matches none.
     """
     spark = decoded.sparkSession
     alerts = decoded.where(F.col("alarm_name").startswith(prefix)).select(
@@ -199,9 +216,7 @@ def alert_run_match(decoded: DataFrame, runs: DataFrame, prefix: str = "trip-etl
                              none(cur, "state"))
     order = ["_t", "_kind", "run_id", "alert_id"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(spark)
-    ranged = (ev_runs.unionByName(ev_alerts).repartitionByRange(parts, *order)
-              .select(F.spark_partition_id().alias("_pid"), "*").checkpoint())
+    ranged = _ranged(ev_runs.unionByName(ev_alerts), order)
     run = F.when(F.col("_kind") == 0, F.struct("started_on", "run_id", "state"))
     so_far = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = ranged.withColumn("_own", F.max(run).over(so_far)).where(F.col("_kind") == 1)
