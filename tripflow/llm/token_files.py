@@ -6,27 +6,29 @@ indexes and Bloom filters let a reader skip stripes, and readers share out the s
 
 from __future__ import annotations
 
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: White space as the tokenizers' own pattern sees it (Unicode White_Space).
-_SPACE = "\t-\r \x85\xa0  -     　"
-#: No token of a byte-level vocabulary crosses from a word into the white space after it,
-#: so text can be cut there and each distinct piece encoded once.
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Distinct pieces a worker remembers; beyond that it starts over.
-REMEMBERED = 400_000
-#: Pieces longer than this are encoded each time, so that the memory stays small.
-LONG_PIECE = 64
+from tripflow.llm.tokens import WHITE_SPACE
+
+#: Byte-level vocabularies split texts before white space, and between a letter and one of
+#: these marks, so a text can be cut there and each distinct piece encoded once.
+_MARKS = np.isin(np.arange(256), list(b".,;:!?)(*%#&/-_=@\""))
+_LETTERS = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
+#: Text encoded at once; a longer document is taken alone, whole.
+SLICE_BYTES = 1 << 22
+#: Token ids of known pieces that a worker remembers, give or take one slice's.
+REMEMBERED_IDS = 3_000_000
+#: Stands between pieces that are encoded in one call.
+SEPARATOR = "<|end of piece|>"
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -35,30 +37,74 @@ ORC_OPTIONS = {
 }
 
 
+def _pieces(data: np.ndarray, bounds: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Where pieces start and end; documents marked `whole` are not cut."""
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    if len(data) > 3:
+        space = WHITE_SPACE[data]
+        cut[1:-1] = (space[1:] & ~space[:-1]) | (_LETTERS[data[:-1]] & _MARKS[data[1:]])
+        # The characters that start with these bytes include other white space, which goes with what follows.
+        cut[2:-1] &= data[:-2] != 0xC2
+        cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+        for doc in np.flatnonzero(whole):
+            cut[bounds[doc]:bounds[doc + 1]] = False
+    cut[bounds] = True
+    return np.flatnonzero(cut)
+
+
 class Encoder:
-    """Token ids of whole texts as little-endian 32-bit integers."""
+    """Token ids of texts; remembers the pieces it has seen."""
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def __call__(self, text: str) -> bytes:
-        pieces = _PIECE.findall(text)
-        new = [p for p in set(pieces).difference(self.known)]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set(pieces))
-        self.known.update(zip(new, self._encode(new)))
-        ids = b"".join(map(self.known.__getitem__, pieces))
-        for piece in new:
-            if len(piece) > LONG_PIECE:
-                del self.known[piece]
-        return ids
+        self.tokenizer, self.joined = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        self.joined.add_special_tokens([SEPARATOR])
+        self.between = self.joined.token_to_id(SEPARATOR)
+        # A text that spells out a special token is encoded in one go.
+        self.specials = [x.content for x in self.joined.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, pieces: list[str]) -> None:
+        odd = [p for p in pieces if SEPARATOR in p]
+        plain = [p for p in pieces if SEPARATOR not in p] if odd else pieces
+        groups = [SEPARATOR.join(["", *plain[i:i + 200]]) for i in range(0, len(plain), 200)]
+        found = [np.array(x.ids, np.int32) for x in self.joined.encode_batch_fast(groups, add_special_tokens=False)]
+        for piece in odd:
+            found += [np.array([self.between, *self.tokenizer.encode(piece, add_special_tokens=False).ids], np.int32)]
+        ids = np.concatenate(found)
+        starts = np.flatnonzero(ids == self.between)
+        ends = np.append(starts[1:], len(ids)) - np.arange(1, len(starts) + 1)
+        self.known.update(zip(plain + odd if odd else plain, range(len(self.known), len(self.known) + len(starts))))
+        self.bounds = np.concatenate([self.bounds, ends + len(self.ids)])
+        self.ids = np.concatenate([self.ids, ids[ids != self.between]])
+
+    def __call__(self, texts: pa.LargeStringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by `end_id`, and where each text's start and end."""
+        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        whole = np.zeros(len(texts), dtype=bool)
+        for special in self.specials:
+            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        cuts = _pieces(data, bounds, whole)
+        pieces = pa.Array.from_buffers(
+            pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        if len(self.ids) > REMEMBERED_IDS:
+            self._forget()
+        new = [p for p in distinct if p not in self.known]
+        if new:
+            self._learn(new)
+        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+
+        sizes = self.bounds[places + 1] - self.bounds[places]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.bounds[places] - ends[:-1], sizes) + np.arange(ends[-1])]
+        ends = ends[np.searchsorted(cuts, bounds)]
+        return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
 
 @lru_cache(maxsize=1)
@@ -67,16 +113,20 @@ def _encoder(tokenizer_json: str) -> Encoder:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode, end = _encoder(tokenizer_json), array("I", [end_id]).tobytes()
+    encode = _encoder(tokenizer_json)
     for batch in batches:
-        texts = batch.column(1)
-        for first in range(0, len(texts), 500):
-            ids = [encode(x.as_py() or "") + end for x in texts.slice(first, 500)]
-            bounds = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            values = pa.Array.from_buffers(pa.int32(), int(bounds[-1]), [None, pa.py_buffer(b"".join(ids))])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, 500), pa.ListArray.from_arrays(pa.array(bounds), values)],
-                names=["id", "token_ids"])
+        texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
+        sizes, first = np.cumsum(pc.binary_length(texts).to_numpy()), 0
+        while first < len(texts):
+            before = sizes[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+            ids, bounds = encode(texts.slice(first, last - first), end_id)
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+            for i in range(first, last, 500):
+                n = min(500, last - i)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(i, n), lists.slice(i - first, n)], names=["id", "token_ids"])
+            first = last
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
