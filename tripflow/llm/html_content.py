@@ -229,8 +229,11 @@ class ContentModel:
 
 
 def learn_content(pages: DataFrame, html_column: str = "html", most_pages: int = TRAINING_PAGES) -> ContentModel:
-    """Learns from pages that mark their article, among the first `most_pages` by hash."""
-    sample = pages.select(F.col(html_column).alias("html")).orderBy(F.xxhash64("html")).limit(most_pages)
+    """Learns from pages that mark their article, among the first `most_pages` different ones by hash."""
+    hashed = pages.select(F.col(html_column).alias("html"), F.xxhash64(html_column).alias("hash"))
+    # Only hashes are sorted; the pages below the last of them are found in a second read.
+    last = hashed.select("hash").distinct().orderBy("hash").limit(most_pages).agg(F.max("hash")).first()[0]
+    sample = hashed.filter(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select("html")
     counted = sample.mapInArrow(_example_counts, "feature string, label long, n long")
     rows = counted.groupBy("feature", "label").agg(F.sum("n").alias("n")).collect()
     return ContentModel({(row["feature"], row["label"]): row["n"] for row in rows})
