@@ -19,6 +19,18 @@ def message_of(envelope: Column) -> Column:
     return F.when(F.schema_of_variant(node) == F.lit("STRING"), F.try_variant_get(v, MESSAGE_PATH, "string"))
 
 
+def _parse_whole(text: Column) -> Column:
+    """The text as one JSON value, NULL if anything else stands before or after it.
+
+    Spark's parser stops after the first value, so the text must also parse as the
+    only element of an array and as the value of a key.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}")))
+    alone = listed.isNotNull() & keyed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_parse_json(text))
+
+
 def _present(parsed: Column, key: str) -> Column:
     """True when the object has `key`, even if its value is JSON null."""
     return F.try_variant_get(parsed, f"$['{key}']", "variant").isNotNull()
@@ -40,7 +52,7 @@ def decoded_columns(envelope: Column) -> dict[str, Column]:
     NULL.  Keys are matched exactly, so an absent key differs from a null one.
     """
     msg = message_of(envelope)
-    parsed = F.try_parse_json(msg)
+    parsed = _parse_whole(msg)
     status = (F.when(msg.isNull(), F.lit("bad_envelope"))
               .when(parsed.isNull(), F.lit("text"))
               .when(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("object"))

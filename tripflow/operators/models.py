@@ -136,6 +136,8 @@ def _krylov_solve(edges: DataFrame, nodes: DataFrame, damping: float, tol: float
             basis.append(w / h[j + 1, j])
         x = x + np.column_stack(basis[:len(y)]) @ y
         r = b - apply(x)
+    if float(np.linalg.norm(r)) > tol * b_norm:
+        raise RuntimeError(f"zone ranks did not converge within {max_matvec} steps")
     return spark.createDataFrame([(int(i), float(v)) for i, v in zip(ids, x)], "node bigint, x double")
 
 
@@ -170,6 +172,8 @@ def _power_iteration(edges: DataFrame, nodes: DataFrame, damping: float, tol: fl
                 break
         else:
             x = nxt
+    else:
+        raise RuntimeError(f"zone ranks did not converge within {max_iter} steps")
     return nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(1.0)).alias("x"))
 
 

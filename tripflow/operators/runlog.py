@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.alerts import decoded_columns
-from tripflow.functions.trips import strip_ws
+from tripflow.functions.trips import epoch_micros, strip_ws
 from tripflow.operators.zones import bounded_broadcast
 from tripflow.session import checkpoint_root
 from tripflow.rules import DAILY_LOAD_JOB, FAILED_STATES, TERMINAL_STATES, UNFINISHED_STATES
@@ -59,7 +59,7 @@ def retry_outcomes(runs: DataFrame, timeout_s: int = 600) -> DataFrame:
     `timeout_s` seconds after its start, and as pending before that.
     """
     cur = latest_observation(runs.where(F.col("attempt") == 1))
-    age_us = F.timestamp_diff("MICROSECOND", F.col("started_on"), F.col("observed_at"))
+    age_us = epoch_micros(F.col("observed_at")) - epoch_micros(F.col("started_on"))
     final = (F.when(F.col("state").isin(*TERMINAL_STATES), F.col("state"))
              .when(age_us >= timeout_s * 1_000_000, F.lit("TIMEOUT"))
              .otherwise(F.col("state")))

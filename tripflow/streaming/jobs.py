@@ -130,14 +130,15 @@ def streaming_zone_windows(spark: SparkSession, trips_path: str, schema: T.Struc
 
 def streaming_windows_with_watermark(spark: SparkSession, trips_path: str, schema: T.StructType, out: str,
                                      checkpoint: str, delay: str = "1 hour",
-                                     rules: TripRules = TripRules()) -> DataFrame:
+                                     rules: TripRules = TripRules(), max_files: int | None = None) -> DataFrame:
     """Per-zone 15-minute window counts that drop rows arriving more than `delay`
     behind the newest pickup seen; finished windows are appended to `out`.
 
     The watermark bounds the state: a window's counts are dropped from state
-    once the watermark passes its end.
+    once the watermark passes its end.  `max_files` limits a micro-batch; by
+    default each takes all files that have landed.
     """
-    clean = clean_trips(read_stream(spark, trips_path, schema, max_files=1), rules)
+    clean = clean_trips(read_stream(spark, trips_path, schema, max_files=max_files), rules)
     append_to_table(zone_windows(clean, 15, rules.pickup, watermark=delay), out, checkpoint)
     return spark.read.parquet(out)
 
