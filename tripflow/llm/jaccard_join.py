@@ -59,7 +59,7 @@ def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
     schema = "part long, counts binary"
     parts = texts.mapInArrow(partial(_cell_counts, size=size), schema).repartition("part").mapInArrow(_summed, schema)
     table = np.zeros(1 << CELL_BITS, dtype=np.int64).reshape(-1, _PART)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         table[row["part"]] += np.frombuffer(row["counts"], np.int64)
     return table.ravel()
 
