@@ -24,8 +24,9 @@ from tripflow.session import checkpoint_root
 #: It only decides the order, so sharing a cell costs time at most.
 CELL_BITS = 20
 _PART = 1 << 14
-#: Ranges of hashes in which the suffix filter compares how many shingles two sets have.
-SUFFIX_RANGES = 32
+#: 64-bit words of a set's signature.  A bit tells whether the set has an odd number of shingles
+#: whose hashes fall on it, so two signatures never differ in more bits than the sets in shingles.
+SIGNATURE_WORDS = 16
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -65,10 +66,10 @@ def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _sketch(text: Column, frequencies, size: int, percent: int) -> Column:
-    @F.arrow_udf("n long, content long, prefix array<long>, ranges array<int>")
+    @F.arrow_udf("n long, content long, prefix array<long>, signature array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
-        counts = frequencies.value
-        sizes, contents, prefixes, ranges = [], [], [], []
+        counts, bits = frequencies.value, 64 * SIGNATURE_WORDS
+        sizes, contents, prefixes, signatures = [], [], [], []
         for part in text_slices(texts):
             for shingles in shingle_sets(part, size):
                 n = len(shingles)
@@ -77,11 +78,12 @@ def _sketch(text: Column, frequencies, size: int, percent: int) -> Column:
                 sizes.append(n)
                 contents.append(np.bitwise_xor.reduce(shingles * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(7)) ^ shingles.sum(dtype=np.uint64))
                 prefixes.append(shingles[order].view(np.int64))
-                ranges.append(np.bincount((shingles >> np.uint64(59)).astype(np.int64), minlength=SUFFIX_RANGES).astype(np.int32))
+                odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+                signatures.append(np.packbits(odd.astype(bool)).view(np.int64))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(np.array(contents, dtype=np.uint64).view(np.int64)),
-             pa.array(prefixes, pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int32()))],
-            names=["n", "content", "prefix", "ranges"])
+             pa.array(prefixes, pa.list_(pa.int64())), pa.array(signatures, pa.list_(pa.int64()))],
+            names=["n", "content", "prefix", "signature"])
 
     return sketch(text)
 
@@ -113,10 +115,10 @@ class _Comparison:
     def links(self, pairs: DataFrame) -> DataFrame:
         """The similar ones among distinct pairs (a, b) of set contents."""
         for side in "ab":
-            own = self.sets.select(F.col("content").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "ranges", "row")))
+            own = self.sets.select(F.col("content").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "signature", "row")))
             pairs = pairs.join(own, side)
-        shared = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda a, b: F.least(a, b)), F.lit(0), lambda s, x: s + x)
-        pairs = pairs.filter((100 + self.percent) * shared >= self.percent * (F.col("n_a") + F.col("n_b")))
+        apart = sum(F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(SIGNATURE_WORDS))
+        pairs = pairs.filter((100 + self.percent) * apart <= (100 - self.percent) * (F.col("n_a") + F.col("n_b")))
         pairs = pairs.select("a", "b", "row_a", "row_b").checkpoint()
         wanted = pairs.select(F.explode(F.array("row_a", "row_b")).alias("row")).distinct()
         texts = possible_matches(self.texts, "row", wanted).dropDuplicates(["row"]).checkpoint()
@@ -147,7 +149,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     sketches = sketches.select("id", "row", "s.*").checkpoint()
     sets = (
         sketches.filter("n > 0").groupBy("content")
-        .agg(F.min("id").alias("first"), F.min(F.struct("row", "n", "ranges")).alias("s"))
+        .agg(F.min("id").alias("first"), F.min(F.struct("row", "n", "signature")).alias("s"))
         .select("content", "first", "s.*").checkpoint()
     )
 
@@ -177,7 +179,12 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
                                   F.col("place").alias(p), F.col("component").alias(f"in_{c}"))
              for c, p in (("a", "i"), ("b", "j"))]
     others = sides[0].join(sides[1], "shingle").filter("a < b and in_a != in_b").filter(_possible(percent))
-    others = others.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
+    # All shingles that two open prefixes share are here.  After the last one, the sets can have
+    # no more in common than the shorter rest.
+    others = others.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("same"), F.max("i").alias("i"), F.max("j").alias("j"))
+    most = F.col("same") + F.least(F.col("n_a") - F.col("i"), F.col("n_b") - F.col("j")) - 1
+    others = others.filter((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
+    others = others.select("a", "b").join(stars, ["a", "b"], "left_anti")
     links = links.union(comparison.links(others))
 
     # Components are named by the smallest id of any of their documents.
