@@ -106,6 +106,12 @@ def _possible(percent: int) -> Column:
     return (100 * smaller >= percent * larger) & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
 
 
+def _near(percent: int) -> Column:
+    """Suffix filter: whether the signatures of two sets leave room for few enough differences."""
+    apart = sum(F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(SIGNATURE_WORDS))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
 class _Comparison:
     """Compares candidate pairs of different shingle sets, each set through one document."""
 
@@ -117,8 +123,7 @@ class _Comparison:
         for side in "ab":
             own = self.sets.select(F.col("content").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "signature", "row")))
             pairs = pairs.join(own, side)
-        apart = sum(F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(SIGNATURE_WORDS))
-        pairs = pairs.filter((100 + self.percent) * apart <= (100 - self.percent) * (F.col("n_a") + F.col("n_b")))
+        pairs = pairs.filter(_near(self.percent))
         pairs = pairs.select("a", "b", "row_a", "row_b").checkpoint()
         wanted = pairs.select(F.explode(F.array("row_a", "row_b")).alias("row")).distinct()
         texts = possible_matches(self.texts, "row", wanted).dropDuplicates(["row"]).checkpoint()
@@ -174,11 +179,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         "component", F.coalesce("component", "content")).checkpoint()
     split = open_postings.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     split = split.filter("low < high").select("shingle").checkpoint()
-    open_postings = open_postings.join(split, "shingle").checkpoint()
+    open_postings = open_postings.join(split, "shingle").join(sets.select("content", "signature"), "content").checkpoint()
     sides = [open_postings.select("shingle", F.col("content").alias(c), F.col("n").alias(f"n_{c}"),
-                                  F.col("place").alias(p), F.col("component").alias(f"in_{c}"))
+                                  F.col("signature").alias(f"signature_{c}"), F.col("place").alias(p), F.col("component").alias(f"in_{c}"))
              for c, p in (("a", "i"), ("b", "j"))]
-    others = sides[0].join(sides[1], "shingle").filter("a < b and in_a != in_b").filter(_possible(percent))
+    others = sides[0].join(sides[1], "shingle").filter("a < b and in_a != in_b").filter(_possible(percent) & _near(percent))
     # All shingles that two open prefixes share are here.  After the last one, the sets can have
     # no more in common than the shorter rest.
     others = others.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("same"), F.max("i").alias("i"), F.max("j").alias("j"))
