@@ -61,7 +61,11 @@ def process_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Loads one run date's batch into the partitioned processed table and catalogs it."""
+    """Loads one run date's batch and makes it that date's partition of the processed table.
+
+    Every load writes a folder of its own, so readers see the old rows until the new
+    ones are complete; the table's other dates are untouched.
+    """
     out = work_dir(spark, "daily_load")
 
     def read() -> DataFrame:

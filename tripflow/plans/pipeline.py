@@ -88,6 +88,8 @@ def backfill_run_dates(spark: SparkSession, raw: DataFrame, out_root: str, table
     processed = process_trips(raw, rules)
     write_partitioned(processed, out_root, ("run_date",))
     if table:
+        # Single dates loaded since the last backfill may lie in folders of their own.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
         catalog_folder(spark, out_root, table)
     return cleaning_counts(raw, rules, by=("run_date",))
 

@@ -54,14 +54,18 @@ def _refresh(spark: SparkSession, name: str) -> None:
 
 
 def register_partition(spark: SparkSession, name: str, root: str, run_date: dt.date) -> None:
-    """Makes one run date's folder visible in table `name`, creating the table
-    over `root` when it does not exist yet."""
-    if not spark.catalog.tableExists(name) or not _same_folder(_location(spark, name), root):
+    """Makes the folder of one run date under `root` that date's partition of table `name`.
+
+    The partition may have been elsewhere before; all other dates stay as they are,
+    wherever their files lie.  A table that does not exist yet is created over `root`.
+    """
+    if not spark.catalog.tableExists(name):
         catalog_folder(spark, root, name)
         return
     folder = f"{root.rstrip('/')}/run_date={run_date.isoformat()}"
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (run_date = DATE'{run_date.isoformat()}') "
-              f"LOCATION '{folder}'")
+    partition = f"PARTITION (run_date = DATE'{run_date.isoformat()}')"
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(name)
 
 
