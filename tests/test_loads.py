@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from tripflow import jobs
+from tripflow.rules import RAW_FILE_SCHEMA
+from tripflow.sources.files import InputFormatError, load_run_date
 
 
 def _rows_per_date(spark) -> dict:
@@ -26,3 +31,17 @@ def test_daily_loads_add_up_without_a_backfill(spark, tiny_dir):
     for run_date in dates:
         jobs.daily_load(spark, tiny_dir, run_date)
     assert sorted(_rows_per_date(spark)) == dates
+
+
+@pytest.mark.parametrize("broken", ["lacks a column", "has another type"])
+def test_one_file_that_breaks_the_contract_is_reported(spark, tiny_dir, tmp_path, broken):
+    trips = jobs.raw_trips(spark, tiny_dir).select(*RAW_FILE_SCHEMA.names).limit(10)
+    folder = f"{tmp_path}/{jobs.DEFAULT_RUN_DATE}"
+    # Integers that Spark widens keep to the contract.
+    trips.withColumn("payment_type", F.col("payment_type").cast("int")).coalesce(1).write.parquet(folder)
+    assert load_run_date(spark, str(tmp_path), jobs.DEFAULT_RUN_DATE).count() == 10
+    other = (trips.drop("total_amount") if broken == "lacks a column"
+             else trips.withColumn("total_amount", F.col("total_amount").cast("long")))
+    other.coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(InputFormatError, match="1 files .*total_amount"):
+        load_run_date(spark, str(tmp_path), jobs.DEFAULT_RUN_DATE)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,15 @@ ZONE_DDL = "LocationID INT, Borough STRING, Zone STRING, service_zone STRING"
 # Error conditions Spark raises when a folder is absent or holds no readable file.
 NOT_FOUND_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
+# Stored types that Spark reads as a wider type of the contract.
+WIDENED = {
+    "bigint": {"tinyint", "smallint", "int"},
+    "int": {"tinyint", "smallint"},
+    "double": {"tinyint", "smallint", "int", "float"},
+}
+# Footers asked for at a time.
+FOOTER_READS = 16
+
 
 class InputFormatError(RuntimeError):
     """A raw batch exists but cannot be read under the expected format or schema."""
@@ -63,21 +73,45 @@ def scan_daily_parquet(spark: SparkSession, root: str, run_date: dt.date, layout
     return df.withColumn("run_date", F.lit(run_date))
 
 
+def contract_breaches(spark: SparkSession, path: str, schema: T.StructType) -> dict[str, list[str]]:
+    """Per Parquet file under `path`, the columns of `schema` that it lacks or stores as another type.
+
+    Every footer is read, each by a small Spark task; no rows are.  Files that keep to
+    the schema are left out.
+    """
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+
+    def breaches(file: str) -> list[str]:
+        stored = {f.name.lower(): f.dataType.simpleString()
+                  for f in spark.read.option("basePath", path).parquet(file).schema.fields}
+        found = []
+        for field in schema.fields:
+            wanted, kind = field.dataType.simpleString(), stored.get(field.name.lower())
+            if kind is None:
+                found.append(f"{field.name} is missing")
+            elif kind != wanted and kind not in WIDENED.get(wanted, ()):
+                found.append(f"{field.name} is {kind}, not {wanted}")
+        return found
+
+    with ThreadPoolExecutor(FOOTER_READS) as pool:
+        return {file: found for file, found in zip(files, pool.map(breaches, files)) if found}
+
+
 def load_run_date(spark: SparkSession, root: str, run_date: dt.date, layout: str = "%Y-%m-%d",
                   schema: T.StructType = RAW_FILE_SCHEMA) -> DataFrame:
     """One run date's raw trips, failing clearly when the folder is missing or empty.
 
-    The folder's own schema is read first so that a file missing a contract
+    The schema of every file is read first so that a file missing a contract
     column is reported instead of silently yielding NULLs; the rows are then read
     under the contract, which widens integer columns where Spark allows it.
     """
     path = batch_path(root, run_date, layout)
 
     def read() -> DataFrame:
-        found = {f.name.lower() for f in spark.read.parquet(path).schema.fields}
-        missing = [f.name for f in schema.fields if f.name.lower() not in found]
-        if missing:
-            raise InputFormatError(f"{path} lacks columns {missing}")
+        wrong = contract_breaches(spark, path, schema)
+        if wrong:
+            some = "; ".join(f"{file}: {', '.join(found)}" for file, found in sorted(wrong.items())[:10])
+            raise InputFormatError(f"{len(wrong)} files in {path} break the contract, such as {some}")
         return spark.read.schema(schema).parquet(path)
 
     try:
