@@ -47,9 +47,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Writes token files and returns where each document stands in them."""
+    """Writes token files in training order and returns where each document stands in them.
+
+    The documents come from Parquet files whose numbers and rows are in training order.
+    """
     path = work_dir(spark, "token_files")
-    token_files.write_token_files(docs, path, jobs.default_tokenizer(), jobs.END_ID)
+    order = [F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int"),
+             F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    token_files.write_token_files(docs, path, jobs.default_tokenizer(), jobs.END_ID, order=order)
     return token_files.token_file_index(spark, path)
 
 

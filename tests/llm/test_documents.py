@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripflow.llm import curriculum, jobs
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -218,3 +219,13 @@ def test_curriculum_follows_its_ramp(spark):
     mixed = curriculum.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     mean = {r["source"]: r["avg(position)"] for r in mixed.groupBy("source").avg("position").collect()}
     assert mean["a"] > 0.52 and abs(mean["b"] - 0.5) < 0.02 and mean["c"] < 0.48
+
+
+def test_token_files_keep_the_training_order(spark, small_dir, tmp_path):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    due = curriculum.mixed_documents(docs).select("doc_id", "position").collect()
+    corpus_pipeline.mix_sources(spark, docs, small_dir).write.parquet(f"{tmp_path}/mixed")
+    index = corpus_pipeline.write_tokens(spark, spark.read.parquet(f"{tmp_path}/mixed"), small_dir).collect()
+    rows = sorted(index, key=lambda r: r["start"])
+    assert [r["doc_id"] for r in rows] == [r["doc_id"] for r in sorted(due, key=lambda r: r["position"])]
+    assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(rows, rows[1:]))

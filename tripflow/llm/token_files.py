@@ -1,19 +1,20 @@
 """Token ids in ORC files: run-length encoded, indexed and filtered by document id.
 
-Texts are put in id order before they are encoded, so each file covers a range of ids, row
-indexes and Bloom filters let a reader skip stripes, and readers share out the stripes.
+Texts are put in order before they are encoded, by id unless told otherwise.  In id order each
+file covers a range of ids; row indexes and Bloom filters let a reader skip stripes, and readers
+share out the stripes.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -130,19 +131,19 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
-                      id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Encodes every text and writes ORC files in ascending id order to the new folder `path`.
+                      id_column: str = "doc_id", text_column: str = "text", order: Sequence[Column] = ()) -> None:
+    """Encodes every text and writes ORC files to the new folder `path`, in ascending `order`.
 
     Rows hold `id_column` and `token_ids`, which end with `end_id`.  A null text is an empty
-    one, so it holds the end id alone; a null id comes first.  Repeated ids are all written,
-    in any order among themselves.  An empty table gives a readable file without rows.
+    one, so it holds the end id alone; a null id comes first.  Repeated ids are all written.
+    Without an `order`, texts are ordered by id and those that share an id by text.  An empty table gives a readable file without rows.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    ordered = (
-        docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        .repartitionByRange("id").sortWithinPartitions("id")
-    )
-    encoded = ordered.mapInArrow(partial(_encoded, tokenizer_json=tokenizer_json, end_id=end_id),
+    keys = [f"key_{i}" for i in range(len(order))]
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                        *(column.alias(key) for key, column in zip(keys, order)))
+    ordered = texts.repartitionByRange(*(keys or ["id"])).sortWithinPartitions(*(keys or ["id", "text"]))
+    encoded = ordered.select("id", "text").mapInArrow(partial(_encoded, tokenizer_json=tokenizer_json, end_id=end_id),
                                  f"id {kind}, token_ids array<int>")
     (encoded.withColumnRenamed("id", id_column).write.options(**ORC_OPTIONS)
      .option("orc.bloom.filter.columns", id_column).orc(path))
@@ -154,14 +155,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Length and checksum of each row's ids, and its place among the rows that the task reads."""
+    read = 0
     for batch in batches:
         lists = batch.column(1)
         bounds = lists.offsets.to_numpy()
         values = np.ascontiguousarray(lists.values.to_numpy(), dtype="<u4")
         sums = [zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums, pa.int64()), batch.column(2)],
-            names=["id", "n_tokens", "ids_crc32", "file"])
+            [batch.column(0), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums, pa.int64()), batch.column(2),
+             batch.column(3), pa.array(np.arange(read, read + len(sums)))],
+            names=["id", "n_tokens", "ids_crc32", "file", "block", "row"])
+        read += len(sums)
 
 
 def token_file_index(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
@@ -171,13 +176,15 @@ def token_file_index(spark: SparkSession, path: str, id_column: str = "doc_id")
     `ids_crc32`.  Only these few numbers are shuffled, never the ids.
     """
     number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
-    stored = read_token_files(spark, path).select(id_column, "token_ids", number.alias("file"))
+    stored = read_token_files(spark, path).select(
+        id_column, "token_ids", number.alias("file"), F.col("_metadata.file_block_start").alias("block"))
     kind = stored.schema[id_column].dataType.simpleString()
-    rows = stored.mapInArrow(_digests, f"id {kind}, n_tokens long, ids_crc32 long, file int").checkpoint()
+    rows = stored.mapInArrow(_digests, f"id {kind}, n_tokens long, ids_crc32 long, file int, block long, row long").checkpoint()
     earlier = Window.partitionBy(F.lit(1)).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens")).select(
         "file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("file").orderBy("id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    # A block of a file is read by one task, from its first row to its last.
+    inside = Window.partitionBy("file").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).join(files, "file")
         .select(F.col("id").alias(id_column), (F.col("before") + F.col("inside")).alias("start"),
