@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tripflow.llm import curriculum, jobs
+from tripflow.llm import backoff_model, curriculum, jobs
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -229,3 +229,14 @@ def test_token_files_keep_the_training_order(spark, small_dir, tmp_path):
     rows = sorted(index, key=lambda r: r["start"])
     assert [r["doc_id"] for r in rows] == [r["doc_id"] for r in sorted(due, key=lambda r: r["position"])]
     assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(rows, rows[1:]))
+
+
+def test_scores_depend_on_word_order(spark):
+    """Made-up sentences: the same words in an order seen in training and in one never seen."""
+    rows = [(i, True, f"the cat sat on the mat number{i}") for i in range(50)]
+    rows += [(100, False, "the cat sat on the mat"), (101, False, "mat the on sat cat the")]
+    docs = spark.createDataFrame(rows, "id long, training boolean, text string")
+    model = backoff_model.learn_backoff(docs.filter("training"))
+    found = {r["id"]: r for r in backoff_model.score_texts(docs, model, "training").collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 5

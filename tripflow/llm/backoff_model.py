@@ -1,10 +1,13 @@
 """Log-probabilities of texts under a smoothed n-gram model run as an automaton.
 
-A text is read once, word by word.  A word's arc is weighted by its smoothed frequency in
-training; besides, every word can be spelled, which helps with rare and new ones.
-Spelling states are the byte contexts that are frequent in training.  Each has a weighted arc
-per byte it was seen with; for any other byte it fails over to the state of its context
-without the first byte, at a cost.
+A text is read once, word by word.  A state is the one or more words read last, if they stand
+together anywhere in training, and has a weighted arc per word that followed them there.  Part
+of its weight goes to the state without the first of its words, which takes over for words that
+never followed.  All states and arcs are kept, in tables as large as the corpus makes them.
+
+Below them, a word is weighted by its smoothed frequency; besides, every word can be spelled,
+which helps with rare and new ones.  Spelling states are the byte contexts that are frequent in
+training, and fail over in the same way.
 """
 
 from __future__ import annotations
@@ -14,16 +17,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.tokens import Texts, Words, text_slices, word_hashes
+from tripflow.llm.tokens import Texts, Words, mixed, text_slices, word_hashes
 from tripflow.session import checkpoint_root
 
+#: Words of the longest n-gram.
+LONGEST_NGRAM = 3
+#: Taken off the count of every n-gram and left to the shorter ones.
+NGRAM_DISCOUNT = 0.75
 #: Bytes of the longest context.
 LONGEST_CONTEXT = 4
-#: A context becomes a state if it stands before at least this share of all bytes.  No more
-#: than 1 / share contexts of one length can, so the model's size is bounded for any corpus.
+#: A byte context becomes a spelling state if it stands before at least this share of all bytes.
+#: No more than 1 / share contexts of one length can, so every task can hold the spelling model.
 CONTEXT_SHARE = 1e-4
 DISCOUNT = 0.5
 #: Marks before and after a text; neither byte occurs in UTF-8.
@@ -31,8 +39,8 @@ BEGIN, END = 0xFE, 0xFF
 #: Texts are traversed in pieces of this many bytes, side by side.  The state depends on the
 #: last LONGEST_CONTEXT bytes alone, so a piece starts that much earlier to be in it.
 PIECE = 2048
-#: Stands for the end of a text among the hashes of words.
-_END_WORD = np.uint64(1)
+#: Stand for the end and the start of a text among the hashes of words.
+_END_WORD, _BEGIN_WORD = np.uint64(1), np.uint64(2)
 #: Probability that a word is spelled rather than taken whole.
 SPELLED = 0.02
 
@@ -59,6 +67,23 @@ def _training_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 names=["word", "key", "n"])
 
 
+def _ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The words of `n` texts, each text followed by its end, and the n-grams that close with them.
+
+    Returns hashes, documents and, for each length from 2 words on, the hashes of every word's
+    n-gram and of the state it leaves.  A text is preceded by as many starts as needed.
+    """
+    ends = np.searchsorted(words.docs, np.arange(n), "right")
+    hashes, docs = np.insert(words.hashes, ends, _END_WORD), np.insert(words.docs, ends, np.arange(n))
+    place = np.arange(len(docs)) - np.searchsorted(docs, docs)
+    grams, state = [], np.zeros(len(hashes), np.uint64)
+    for back in range(1, LONGEST_NGRAM):
+        earlier = np.where(place >= back, np.roll(hashes, back), _BEGIN_WORD)
+        state = mixed(state * np.uint64(0x9E3779B97F4A7C15) + earlier + np.uint64(back))
+        grams.append((mixed(state ^ (hashes * np.uint64(0xD6E8FEB86659FD93))), state))
+    return hashes, docs, grams
+
+
 class BackoffModel:
     """Dense tables of the automaton: per state and byte, the next state and the log10 weight."""
 
@@ -123,23 +148,26 @@ class BackoffModel:
         ends[owner[last]] = self.weights[state[last], END]
         return spelled, ends
 
-    def scores(self, texts: Texts, words: Words, counts: np.ndarray, end_count: int) -> np.ndarray:
-        """log10 probability of every text, given how often each of its words is in training."""
+    def word_chances(self, texts: Texts, words: Words, counts: np.ndarray, end_count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of every word and of every text's end, whatever stands before them.
+
+        `counts` says how often each word is in training.
+        """
         spelled, ends = self.spelling(texts)
         # A word is spelled up to and including what ends it.
         until = np.concatenate([[0.0], np.cumsum(spelled)])
         closing = words.ends >= texts.bounds[words.docs + 1]
         letters = until[np.where(closing, words.ends, words.ends + 1)] - until[words.starts]
         letters += np.where(closing, ends[words.docs], 0.0)
-        whole = lambda count, spelling: np.log10(
+        chance = lambda count, spelling: (
             (1 - SPELLED) * (count + 0.5) / 10**self.level + SPELLED * 10 ** np.maximum(spelling, -300.0))
-        return whole(end_count, ends) + np.bincount(words.docs, weights=whole(counts, letters), minlength=len(ends))
+        return chance(counts, letters), chance(end_count, ends)
 
 
 def learn_backoff(training: DataFrame, text_column: str = "text") -> BackoffModel:
-    """Learns from every row; null texts count as empty ones.
+    """Learns word frequencies and spelling from every row; null texts count as empty ones.
 
-    All n-grams are counted.  Only contexts frequent enough to be states reach the driver.
+    Only byte contexts frequent enough to be states reach the driver.
     """
     checkpoint_root(training.sparkSession)
     counted = (
@@ -166,32 +194,51 @@ def learn_backoff(training: DataFrame, text_column: str = "text") -> BackoffMode
     return BackoffModel(found, tokens, vocabulary)
 
 
-#: Characters of the texts that share one list of word counts.
-BLOCK_CHARS = 16_000_000
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each block with their number in training texts, zeros included."""
+#: Characters of the texts that share one list of counts; a task holds the n-grams of one block.
+BLOCK_CHARS = 4_000_000
+
+
+def _block_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and n-grams of each block with their number in training texts, zeros included.
+
+    `state` is the state that an n-gram leaves, and null for single words.  Rows are distinct
+    within some megabytes of text, not within a block.
+    """
     for batch in batches:
         block, training = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        hashes, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for texts in text_slices(batch.column(2)):
-            words, n = word_hashes(texts), len(texts.bounds) - 1
-            hashes += [words.hashes, np.full(n, _END_WORD)]
-            rows += [words.docs + texts.first, np.arange(n) + texts.first]
-        hashes, rows = np.concatenate(hashes), np.concatenate(rows)
-        for own in np.unique(block):
-            inside = block[rows] == own
-            found, places = np.unique(hashes[inside], return_inverse=True)
-            counts = np.bincount(places, weights=training[rows[inside]], minlength=len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(found), own)), pa.array(found.view(np.int64)), pa.array(counts)],
-                names=["block", "word", "n"])
+            hashes, docs, grams = _ngrams(word_hashes(texts), len(texts.bounds) - 1)
+            owners, weights = block[docs + texts.first], training[docs + texts.first]
+            for own in np.unique(owners):
+                inside = owners == own
+                for keys, states in [(hashes, None), *grams]:
+                    found, first, places = np.unique(keys[inside], return_index=True, return_inverse=True)
+                    counts = np.bincount(places, weights=weights[inside], minlength=len(found)).astype(np.int64)
+                    left = pa.nulls(len(found), pa.int64()) if states is None else pa.array(states[inside][first].view(np.int64))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), own)), pa.array(found.view(np.int64)), left, pa.array(counts)],
+                        names=["block", "key", "state", "n"])
 
 
-def _block_scores(docs: pa.Table, words: pa.Table, model) -> pa.Table:
-    """Word statistics and scores of one block's documents, given the corpus counts of its words."""
-    known, first = np.unique(words["word"].to_numpy(), return_index=True)
-    counts = words["count"].to_numpy()[first]
-    count_of = lambda hashes: counts[np.searchsorted(known, hashes.view(np.int64))]
+def _block_scores(docs: pa.Table, ngrams: pa.Table, model) -> pa.Table:
+    """Word statistics and scores of one block's documents, given the corpus counts of its n-grams.
+
+    `ngrams` has the `count` of each word and n-gram (`kinds` is null), and for each state how many
+    words followed it and how many `kinds` of them.  What never occurs in training may be missing.
+    """
+    def table(rows: pa.Table):
+        known, first = np.unique(rows["key"].to_numpy(), return_index=True)
+        known = np.append(known, np.iinfo(np.int64).max)
+
+        def look_up(hashes: np.ndarray, column: str) -> np.ndarray:
+            places = np.searchsorted(known, hashes.view(np.int64))
+            return np.where(known[places] == hashes.view(np.int64), np.append(rows[column].to_numpy()[first], 0)[places], 0)
+
+        return look_up
+
+    is_count = pc.is_null(ngrams["kinds"])
+    arcs, states = table(ngrams.filter(is_count)), table(ngrams.filter(pc.invert(is_count)))
+    count_of = lambda hashes: arcs(hashes, "count")
     end_count = int(count_of(np.array([_END_WORD]))[0])
     n_tokens, n_known, base_score, scores = [], [], [], []
     for chunk in docs["text"].chunks:
@@ -202,7 +249,14 @@ def _block_scores(docs: pa.Table, words: pa.Table, model) -> pa.Table:
             n_known.append(np.bincount(found.docs[seen > 0], minlength=n) + int(end_count > 0))
             base_score.append(np.bincount(found.docs, weights=np.log10(seen + 0.5) - model.value.level, minlength=n)
                            + np.log10(end_count + 0.5) - model.value.level)
-            scores.append(model.value.scores(texts, found, seen, end_count))
+            words, ends = model.value.word_chances(texts, found, seen, end_count)
+            _, owners, grams = _ngrams(found, n)
+            chances = np.insert(words, np.searchsorted(found.docs, np.arange(n), "right"), ends)
+            for keys, left in grams:
+                total, kinds = states(left, "count"), states(left, "kinds")
+                kept = np.maximum(count_of(keys) - NGRAM_DISCOUNT, 0)
+                chances = np.where(total > 0, (kept + NGRAM_DISCOUNT * kinds * chances) / np.maximum(total, 1), chances)
+            scores.append(np.bincount(owners, weights=np.log10(chances), minlength=n))
     out = docs.drop_columns(["text", "block"])
     for name, values in (("n_tokens", np.concatenate(n_tokens)), ("n_known", np.concatenate(n_known)),
                          ("base_score", np.concatenate(base_score)), ("score", np.concatenate(scores))):
@@ -211,14 +265,16 @@ def _block_scores(docs: pa.Table, words: pa.Table, model) -> pa.Table:
 
 
 def score_texts(docs: DataFrame, model: BackoffModel, training_column: str, text_column: str = "text") -> DataFrame:
-    """`docs` without its text, scored by a model learned from the rows marked as training.
+    """`docs` without its text, scored by a model of the rows marked as training.
+
+    `model` has been learned from the same rows; their n-grams are counted here.
 
     Adds `score`, the log10 probability of the text's words and its end, with A-Z lower-cased;
     null texts are empty.  For comparison it adds `n_tokens` (words and one end mark), `n_known` (those seen in training),
     `train_tokens` (all training tokens) and `base_score`, the sum of
     log10((c + 0.5) / (N + 0.5 * (V + 1))) with a token's count c, N training tokens and V
-    distinct ones.  The vocabulary grows with the corpus, so it is never gathered in one
-    place: texts are dealt into blocks, and each block receives the counts of its own words.
+    distinct ones.  Words and n-grams grow with the corpus, so they are never gathered in one
+    place: texts are dealt into blocks, and each block receives the counts of its own n-grams.
     Columns that have one of the added names are replaced.
     """
     spark = docs.sparkSession
@@ -232,8 +288,16 @@ def score_texts(docs: DataFrame, model: BackoffModel, training_column: str, text
         F.pmod(F.xxhash64("text", *kept), F.lit(blocks)).alias("block"), "text", *kept
     ).repartition(blocks, "block")
     requests = dealt.select("block", F.col(training_column).cast("int"), "text").mapInArrow(
-        _block_words, "block long, word long, n long")
-    counted = requests.select("block", "word", F.expr("sum(n) over (partition by word)").alias("count"))
+        _block_ngrams, "block long, key long, state long, n long")
+    counts = requests.select("block", "key", "state", F.expr("sum(n) over (partition by key)").alias("count"),
+                             F.expr("row_number() over (partition by key order by block)").alias("place"))
+    counts = counts.checkpoint()
+    # Every n-gram counts once for the state it leaves, however many blocks ask for it.
+    states = counts.filter("place = 1 and count > 0 and state is not null").groupBy("state").agg(
+        F.sum("count").alias("count"), F.count("*").alias("kinds"))
+    asked = counts.filter("state is not null").select("block", "state").distinct()
+    counted = counts.filter("count > 0").select("block", "key", "count", F.lit(None).cast("long").alias("kinds")).unionByName(
+        asked.join(states, "state").select("block", F.col("state").alias("key"), "count", "kinds"))
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
     found = dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         partial(_block_scores, model=spark.sparkContext.broadcast(model)),
