@@ -20,6 +20,9 @@ from tripflow.llm.tokens import mixed, powers, text_slices, word_hashes
 MASKS = ((0, 1, 2, 4), (0, 2, 3, 5), (0, 1, 4, 6))
 #: Share of a passage's words that must reappear in place.
 LEAST_OVERLAP = 0.6
+#: An excerpt counts whatever its share: so many words of a passage in a row, of which some may be replaced.
+EXCERPT_WORDS = 20
+MOST_REPLACED = 2
 #: Benchmark words compared in one pass over the texts; larger benchmarks take more passes.
 BLOCK_WORDS = 500_000
 _FILTER_BITS = 22
@@ -62,8 +65,14 @@ def _passages(ids: pa.Array, texts: pa.Array) -> Passages:
     return Passages(ids, words, np.searchsorted(owners, np.arange(len(ids) + 1)), seeds[order], starts[order], present)
 
 
+def _has_excerpt(same: np.ndarray) -> bool:
+    """Whether enough words in a row are marked as found."""
+    found = np.cumsum(np.append(0, same))
+    return (found[EXCERPT_WORDS:] - found[:-EXCERPT_WORDS]).max(initial=0) >= EXCERPT_WORDS - MOST_REPLACED
+
+
 def _overlaps(words: np.ndarray, owners: np.ndarray, passages: Passages) -> dict[int, list[tuple[int, float]]]:
-    """Document to (passage, share of its words found), where the share is large enough."""
+    """Document to (passage, share of its words found), where the share or an excerpt is large enough."""
     lines = set()
     for mask in MASKS:
         seeds, starts = _seeds(words, owners, mask)
@@ -89,8 +98,9 @@ def _overlaps(words: np.ndarray, owners: np.ndarray, passages: Passages) -> dict
         main = max(sorted(by_shift), key=lambda s: by_shift[s].sum())
         length = len(by_shift[main])
         near = [same for shift, same in by_shift.items() if abs(shift - main) < length]
-        share = float(np.logical_or.reduce(near).mean())
-        if share >= LEAST_OVERLAP:
+        together = np.logical_or.reduce(near)
+        share = float(together.mean())
+        if share >= LEAST_OVERLAP or any(map(_has_excerpt, [together, *by_shift.values()])):
             found.setdefault(doc, []).append((item, share))
     return found
 
@@ -129,7 +139,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
     """`docs` with an array of the benchmark items each text contains, and how much of them.
 
     An item counts as contained if LEAST_OVERLAP of its words stand in the text in the same
-    places relative to each other, so replaced, added and missing words are tolerated.  Words
+    places relative to each other, so replaced, added and missing words are tolerated, or if
+    the text has an excerpt of EXCERPT_WORDS words, however long the item is.  Words
     are compared with A-Z lower-cased.  Texts that are null or shorter than a mask contain
     nothing, and items shorter than a mask are never found.  Repeated items are all listed.
     A column named `result_column` is replaced.
