@@ -30,3 +30,14 @@ def test_unusual_markup():
     assert text("<div class='sidebar'><p>side</p></div><div><h2>Head</h2><p>A long story, told\n in full.</p>"
                 "<div class=comments><p>First!</p></div></div>") == "Head\nA long story, told in full."
     assert text("<article><p>cut &lt;off<script>var x = '</p>'") == "cut <off"
+
+
+def test_hidden_elements_without_end_tags():
+    """Made-up pages that leave out </head> or never close a form, a button or a list of options."""
+    text = ContentModel({}).text
+    assert text("<head><title>x</title><body><article><p>told</p></article>") == "told"
+    assert text("<html><head><meta charset=utf-8><title>x</title><style>p {}</style><article>told</article></html>") == "told"
+    assert text("<article><div><form><div><input>Name</div></div><p>told</p></article>") == "told"
+    assert text("<article><div><select><option>one<option>two</div><p>told</p></article>") == "told"
+    assert text("<article><form><p>Name</p><button>Go<button>Stop</button></form><p>told</p></article>") == "told"
+    assert text("<body><form><input><article><p>told</p></article></form>") == "told"

@@ -23,6 +23,10 @@ TRAINING_PAGES = 2000
 
 #: Elements whose text is never shown as text or belongs to a control.
 HIDDEN = frozenset("script style noscript template head title form button select textarea iframe svg object".split())
+#: Elements that stand in a page's head; any other one ends it, as </head> may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Hidden elements that don't hold another one of their kind.
+NOT_NESTED = frozenset("button form select title".split())
 #: Elements that run within a line and don't separate blocks.
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meta link q s
 samp small span strike strong sub sup time tt u var wbr input""".split())
@@ -61,6 +65,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block(-1, "page", frozenset())]
         self.open = [0]
+        # The hidden element that the page is in, and what is open inside it.
         self.hidden: list[str] = []
         self.links = 0
         self.texts: list[tuple[int, str]] = []
@@ -76,8 +81,11 @@ class PageTree(HTMLParser):
             self.texts.append((self.open[-1], text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.hidden == ["head"] and tag not in IN_HEAD or self.hidden[:1] == ["form"] and tag in CONTENT_MARKS:
+            # Some pages have a form around everything.
+            self.hidden.clear()
         if self.hidden:
-            if tag == self.hidden[-1] and tag not in VOID:
+            if tag not in VOID and not (tag in NOT_NESTED and tag in self.hidden):
                 self.hidden.append(tag)
             return
         if tag in HIDDEN:
@@ -107,10 +115,15 @@ class PageTree(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
             return
+        if self.hidden:
+            if all(self.blocks[i].tag != tag for i in self.open):
+                return
+            # The end of an element ends all that was left open in it.
+            self.hidden.clear()
         if tag in INLINE:
             if tag == "a":
                 self.links = 0
@@ -122,6 +135,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.buffer.append(data)
             block = self.blocks[self.open[-1]]
