@@ -46,6 +46,36 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
 
+#: Label, name and version of the licences that share the Free Software Foundation's file header.
+_HEADER_LICENCES = [
+    ("agpl-3.0", "affero general public license", "3"),
+    ("gpl-1.0", "general public license", "1"),
+    ("gpl-2.0", "general public license", "2"),
+    ("gpl-3.0", "general public license", "3"),
+    ("lgpl-2.0", "library general public license", "2"),
+    ("lgpl-2.0", "lesser general public license", "2"),
+    ("lgpl-2.1", "lesser general public license", "2 1"),
+    ("lgpl-3.0", "lesser general public license", "3"),
+]
+for _label, _name, _version in _HEADER_LICENCES:
+    for _rest in ("of the license", "or at your option"):
+        _key = f"gnu {_name} as published by the free software foundation either version {_version} {_rest}"
+        NOTICES.append((_label, f"free software you can redistribute it and or modify it under the terms of the {_key}", _key))
+
+#: How the licence texts themselves begin.
+NOTICES += [
+    ("agpl-3.0", "gnu affero general public license version 3 19 november 2007", "version 3 19 november 2007"),
+    ("apache-2.0", "apache license version 2 0 january 2004", "apache license version 2 0 january 2004"),
+    ("cc0-1.0", "creative commons legal code cc0 1 0 universal", "cc0 1 0 universal"),
+    ("gpl-1.0", "gnu general public license version 1 february 1989", "general public license version 1 february 1989"),
+    ("gpl-2.0", "gnu general public license version 2 june 1991", "gnu general public license version 2 june 1991"),
+    ("gpl-3.0", "gnu general public license version 3 29 june 2007", "gnu general public license version 3 29 june 2007"),
+    ("lgpl-2.0", "gnu library general public license version 2 june 1991", "library general public license version 2 june 1991"),
+    ("lgpl-2.1", "gnu lesser general public license version 2 1 february 1999", "lesser general public license version 2 1 february 1999"),
+    ("lgpl-3.0", "gnu lesser general public license version 3 29 june 2007", "lesser general public license version 3 29 june 2007"),
+    ("mpl-2.0", "mozilla public license version 2 0 1 definitions", "mozilla public license version 2 0"),
+]
+
 #: Index words per notice, and how many of them must agree on its place.
 RARE_WORDS = 4
 AGREEING = 2
