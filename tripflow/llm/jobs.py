@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import (
     backoff_model, curriculum, decontaminate, exact_dedup, html_content, jaccard_join, language_mixture, license_scan,
-    personal_data, token_files,
+    periodic_runs, personal_data, product_search, token_files,
 )
-from tripflow.session import work_dir
+from tripflow.llm.vector_codes import compress_vectors
+from tripflow.operators.zones import bounded_broadcast
+from tripflow.session import checkpoint_root, work_dir
 
 #: Id that ends every document in the token files.
 END_ID = 2
@@ -106,3 +109,33 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(of_kind("certain", kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(written(F.col("certain")).cast("binary"), 256).alias("base_sha256"),
                         written(in_order).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compressed code of every vector, with its error and that of all vectors of its label."""
+    rows, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"))
+    checkpoint_root(spark)
+    rows = rows.select("vec_id", "label", "code", "error").checkpoint()
+    by_label = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")).checkpoint()
+    written = ",".join(map(str, codebooks.reshape(-1)))
+    return rows.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(written.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    return product_search.best_partners(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document, how many stretches repeat periodically, the strongest one, and digests of the rest."""
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    runs = F.col("repeats.runs")
+    lines = F.array_join(F.transform(runs, lambda r: F.concat(
+        r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    return found.withColumn("top", periodic_runs.strongest_run(runs)).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("repeats.collapsed").cast("binary"), 256).alias("collapsed_sha256"))
