@@ -6,9 +6,13 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow import jobs
-from tripflow.rules import RAW_FILE_SCHEMA
+from tripflow.plans import catch_up, pipeline
+from tripflow.rules import DAILY_LOAD_JOB, RAW_FILE_SCHEMA, RAW_TRIP_SCHEMA
+from tripflow.session import WORK_DIR_CONF, lasting_dir
+from tripflow.sources import files
 from tripflow.sources.files import InputFormatError, load_run_date
 
 
@@ -25,12 +29,103 @@ def test_daily_load_keeps_other_dates(spark, tiny_dir):
         assert _rows_per_date(spark) == before
 
 
-def test_daily_loads_add_up_without_a_backfill(spark, tiny_dir):
+@pytest.fixture
+def new_work_folder(spark, tmp_path):
+    """Lasting tables start empty within the test."""
+    spark.conf.set(WORK_DIR_CONF, str(tmp_path))
+    yield
+    spark.conf.unset(WORK_DIR_CONF)
+
+
+def test_daily_loads_add_up_without_a_backfill(spark, tiny_dir, new_work_folder):
     spark.sql(f"DROP TABLE IF EXISTS {jobs.PROCESSED_TABLE}")
     dates = [jobs.DEFAULT_RUN_DATE + dt.timedelta(days=i) for i in range(2)]
     for run_date in dates:
         jobs.daily_load(spark, tiny_dir, run_date)
     assert sorted(_rows_per_date(spark)) == dates
+    # A catalog that forgot the table finds the dates that lie in its folder.
+    spark.sql(f"DROP TABLE {jobs.PROCESSED_TABLE}")
+    jobs.daily_load(spark, tiny_dir, dates[0])
+    assert sorted(_rows_per_date(spark)) == dates
+
+
+def _raw(spark, rows: list[tuple]):
+    """Raw trips from (run date, trip id, distance, file)."""
+    moment = dt.datetime(2024, 1, 5, 8)
+    full = [(trip, 1, moment, moment + dt.timedelta(minutes=9), 1, distance, 7, 8, 1, 12.0, dt.date(2024, 1, day), file)
+            for day, trip, distance, file in rows]
+    return spark.createDataFrame(full, T.StructType([*RAW_FILE_SCHEMA, *RAW_TRIP_SCHEMA[-2:]]))
+
+
+def test_catch_up_replaces_only_what_needs_loading(spark, tmp_path, new_work_folder):
+    """Made-up days: 1 was never loaded, 2 got a late file, 3 is up to date, 4 has no valid trip."""
+    day = lambda n, hour=1: dt.datetime(2024, 1, n, hour)
+    raw = _raw(spark, [(1, 1, 2.0, "a"), (2, 2, 2.0, "b"), (2, 3, 2.0, "late"), (3, 4, 2.0, "c"), (4, 5, 0.0, "d")])
+    manifest = spark.createDataFrame([("late", day(2, 9)), ("late", day(2, 9)), ("b", day(2)), ("c", day(3))],
+                                     "file_path string, landed_at timestamp_ntz")
+    runs = [(f"r{n}", DAILY_LOAD_JOB, day(n).date(), day(n, 2), state, day(n, seen))
+            for n, state, seen in [(1, "FAILED", 3), (2, "RUNNING", 2), (2, "SUCCEEDED", 3), (3, "SUCCEEDED", 3)]]
+    runs = spark.createDataFrame(runs, "run_id string, job_name string, run_date date, started_on timestamp_ntz, state string, observed_at timestamp_ntz")
+    plan = catch_up.load_plan(catch_up.landed_files(raw, manifest, runs))
+    for n in range(1, 5):
+        raw.where(F.dayofmonth("run_date") == n).drop("run_date").write.parquet(f"{tmp_path}/raw/2024-01-0{n}")
+    folder = f"{tmp_path}/table"
+    # The table holds an older state of days 2 and 3; a row of day 3 exists only there.
+    files.replace_dates(pipeline.process_trips(_raw(spark, [(2, 2, 2.0, "b"), (3, 4, 2.0, "c"), (3, 9, 2.0, "x")])), folder, [])
+    spark.sql("DROP TABLE IF EXISTS caught_up")
+    read = lambda dates: files.scan_dates(spark, f"{tmp_path}/raw", dates)
+    load = lambda: {r["run_date"].day: tuple(r)[1:] for r in catch_up.catch_up_load(spark, read, plan, "caught_up", folder).collect()}
+    done = {1: ("never_loaded", None, 1), 2: ("late_files", day(2, 2), 1), 3: ("up_to_date", day(3, 2), 0), 4: ("never_loaded", None, 1)}
+    rows = {1: (0, 1), 2: (1, 2), 3: (2, 2), 4: (0, 0)}
+    assert load() == {n: done[n] + rows[n] for n in done}
+    assert load() == {n: done[n] + rows[n][1:] * 2 for n in done}
+    assert sorted(r[0] for r in spark.table("caught_up").select("trip_id").collect()) == [1, 2, 3, 4, 9]
+    assert [r[0] for r in spark.sql("SHOW PARTITIONS caught_up").collect()] == [f"run_date=2024-01-0{n}" for n in range(1, 5)]
+
+    zones = spark.createDataFrame([(7, '"A"'), (8, "B")], "LocationID int, Zone string")
+    matrix = lambda dates: [tuple(r) for r in catch_up.refresh_matrix(spark, "caught_up", dates, zones, "counted", f"{tmp_path}/counts").collect()]
+    spark.sql("DROP TABLE IF EXISTS counted")
+    every = [dt.date(2024, 1, n) for n in range(1, 5)]
+    assert matrix(every) == [("A", "B", 5, 0)] and matrix([every[1]]) == [("A", "B", 5, 5)]
+    # Day 2 loses its trips; only that day is counted again.
+    files.replace_dates(pipeline.process_trips(_raw(spark, [])), folder, [every[1]])
+    spark.catalog.refreshTable("caught_up")
+    assert matrix([every[0]]) == [("A", "B", 5, 5)] and matrix([every[1]]) == [("A", "B", 3, 5)]
+
+
+def test_a_backfill_without_valid_trips_lists_empty_dates(spark, tmp_path):
+    raw = _raw(spark, [(1, 1, 0.0, "a"), (2, 2, 0.0, "b")])
+    spark.sql("DROP TABLE IF EXISTS all_filtered")
+    counts = pipeline.backfill_run_dates(spark, raw, f"{tmp_path}/all", "all_filtered")
+    assert sorted(map(tuple, counts.collect())) == [(dt.date(2024, 1, n), 1, 0, 1, 0) for n in (1, 2)]
+    assert spark.table("all_filtered").count() == 0 and spark.sql("SHOW PARTITIONS all_filtered").count() == 2
+    assert pipeline.write_by_pickup_date(pipeline.process_trips(raw), f"{tmp_path}/by_date").collect() == []
+    spark.sql("DROP TABLE all_filtered")
+    schema = pipeline.process_trips(raw).schema
+    assert pipeline.catalog_partitions(spark, f"{tmp_path}/by_date", "all_filtered", schema).collect() == []
+
+
+def test_view_of_trips_with_zones_lasts_and_follows_loads(spark, tiny_dir, new_work_folder):
+    jobs.trips_with_zones(spark, tiny_dir)
+    seen = lambda: spark.newSession().table("trips_with_zones").count()
+    before = seen()
+    files.replace_dates(jobs.processed_trips(spark, tiny_dir).limit(0), lasting_dir(spark, jobs.PROCESSED_TABLE), [jobs.DEFAULT_RUN_DATE])
+    without = seen()
+    jobs.daily_load(spark, tiny_dir)
+    assert without < before == seen() == spark.table("trips_with_zones").count()
+
+
+def test_csv_values_must_parse_even_if_unused(spark, tmp_path):
+    schema = T.StructType([T.StructField("trip_id", T.LongType()), T.StructField("trip_distance", T.DoubleType())])
+    day = tmp_path / "2024-01-05"
+    day.mkdir()
+    (day / "a.csv").write_text("trip_id,trip_distance\n1,2.5\n2,\n")
+    assert files.scan_daily_csv(spark, str(tmp_path), dt.date(2024, 1, 5), schema).count() == 2
+    (day / "b.csv").write_text("trip_id,trip_distance\n3,oops\n")
+    bad = files.scan_daily_csv(spark, str(tmp_path), dt.date(2024, 1, 5), schema)
+    for frame in (bad, bad.select("trip_id")):
+        with pytest.raises(Exception, match="MALFORMED|oops"):
+            frame.count()
 
 
 @pytest.mark.parametrize("broken", ["lacks a column", "has another type"])

@@ -8,10 +8,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tripflow.functions.alerts import decoded_columns
+from tripflow.functions.alerts import decode
 from tripflow.functions.trips import trip_duration
 from tripflow.operators.models import zone_flow_rank
-from tripflow.operators.zones import publish_view, trip_matrix
+from tripflow.operators.zones import publish_matrix, trip_matrix
 
 
 def test_text_that_begins_like_json(spark):
@@ -23,7 +23,7 @@ def test_text_that_begins_like_json(spark):
     }
     rows = [(m, json.dumps({"Records": [{"Sns": {"Message": m}}]})) for m in expected]
     df = spark.createDataFrame(rows, "m string, envelope string")
-    assert {r["m"]: r["s"] for r in df.select("m", decoded_columns(F.col("envelope"))["status"].alias("s")).collect()} == expected
+    assert {r["m"]: r["s"] for r in decode(df, "envelope").select("m", F.col("status").alias("s")).collect()} == expected
 
 
 def test_duration_does_not_depend_on_the_session_zone(spark):
@@ -40,9 +40,7 @@ def test_duration_does_not_depend_on_the_session_zone(spark):
 def test_view_agrees_with_the_matrix(spark):
     trips = spark.createDataFrame([(1, 2), (1, 2), (3, 2), (None, 9)], "pulocationid int, dolocationid int")
     zones = spark.createDataFrame([(1, '"A"'), (2, "B"), (3, "A")], "LocationID int, Zone string")
-    trips.createOrReplaceTempView("view_test_trips")
-    zones.createOrReplaceTempView("view_test_zones")
-    found = publish_view(spark, "view_test_matrix", "view_test_trips", "view_test_zones")
+    found = publish_matrix(spark, "view_test_matrix", trips, zones)
     assert sorted(map(str, found.collect())) == sorted(map(str, trip_matrix(trips, zones).collect()))
 
 

@@ -35,11 +35,12 @@ def test_processing_is_one_narrow_stage(spark, small_dir):
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan
 
 
-def test_trip_matrix_broadcasts_lookup_and_shuffles_once(spark, small_dir):
+def test_trip_matrix_names_only_counted_pairs(spark, small_dir):
+    """Trips are counted before their only shuffle; names are joined to the counts and summed again."""
     plan = _plan(jobs.trip_matrix(spark, small_dir), "simple")
     assert plan.count("BroadcastHashJoin") >= 2
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "partial_count" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.index("partial_sum") < plan.rindex("BroadcastHashJoin") < plan.index("partial_count")
 
 
 ids = st.one_of(st.none(), st.integers(min_value=1, max_value=6))

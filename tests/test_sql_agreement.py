@@ -19,7 +19,7 @@ import pytest
 from tripflow import jobs
 from tripflow.sql import oracle_queries
 
-TABLES = ["trip_records", "taxi_zones", "job_runs", "alerts", "file_manifest"]
+TABLES = ["trip_records", "taxi_zones", "job_runs", "alerts", "file_manifest", "run_attempts"]
 QUERIES = oracle_queries()
 
 

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: From the start of year 1 to that of 1970.
+SECONDS_TO_1970 = 62_135_596_800
+
+
 def epoch_seconds(ts: Column, zoned: bool = False, tz: str | None = None) -> Column:
     """Whole seconds since 1970-01-01 with any fraction of a second cut off.
 
@@ -21,17 +25,13 @@ def epoch_seconds(ts: Column, zoned: bool = False, tz: str | None = None) -> Col
         return F.unix_seconds(ts)
     if tz:
         ts = F.convert_timezone(F.lit(tz), F.lit("UTC"), ts)
-    return _epoch_minutes(ts) * 60 + F.second(ts)
-
-
-def _epoch_minutes(ts: Column) -> Column:
-    # Built from calendar parts: Spark's timestamp difference depends on the session's time zone.
-    return F.unix_date(ts.cast("date")).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    # Subtracting ignores the session's time zone; from year 1 on, whole seconds are cut downwards.
+    return (ts - F.lit("0001-01-01").cast("timestamp_ntz")).cast("interval second").cast("long") - SECONDS_TO_1970
 
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp."""
-    return _epoch_minutes(ts) * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return epoch_seconds(ts) * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long") % 1_000_000
 
 
 def trip_duration(start: Column, end: Column, scale: int = 2, zoned: bool = False,

@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import approx, dashboards, manifest, models, quality, runlog, zones
+from tripflow.operators import approx, dashboards, fleet, manifest, models, quality, retries, runlog, zones
 from tripflow.operators.cleaning import clean_trips, preview
 from tripflow.plans import pipeline
 from tripflow.rules import ALERT_SCHEMA, JOB_RUN_SCHEMA, RAW_TRIP_SCHEMA, TripRules
-from tripflow.session import work_dir
+from tripflow.session import lasting_dir, work_dir
 from tripflow.sources.catalog import catalog_folder
 from tripflow.streaming import jobs as streams
 
@@ -26,6 +26,8 @@ DEFAULT_RUN_DATE = dt.date(2024, 2, 15)
 
 # Catalog table of the processed trips, one partition per run date.
 PROCESSED_TABLE = "processed_trips"
+# Catalog table of the zone lookup.
+ZONES_TABLE = "zone_lookup"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,10 +65,9 @@ def process_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Loads one run date's batch and makes it that date's partition of the processed table.
 
-    Every load writes a folder of its own, so readers see the old rows until the new
-    ones are complete; the table's other dates are untouched.
+    The table lies in one lasting folder that every load adds to; its other dates are untouched.
     """
-    out = work_dir(spark, "daily_load")
+    out = lasting_dir(spark, PROCESSED_TABLE)
 
     def read() -> DataFrame:
         return raw_trips(spark, data_dir).where(F.col("run_date") == F.lit(run_date))
@@ -76,15 +77,14 @@ def daily_load(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_R
 
 def backfill_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds the processed table for every run date present, with per-date counts."""
-    out = work_dir(spark, "backfill")
-    return pipeline.backfill_run_dates(spark, raw_trips(spark, data_dir), out, PROCESSED_TABLE)
+    return pipeline.backfill_run_dates(spark, raw_trips(spark, data_dir), lasting_dir(spark, PROCESSED_TABLE), PROCESSED_TABLE)
 
 
 def catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfills the processed table, registers it and lists its partitions with row counts."""
-    out = work_dir(spark, "catalog")
+    out = lasting_dir(spark, PROCESSED_TABLE)
     pipeline.backfill_run_dates(spark, raw_trips(spark, data_dir), out)
-    return pipeline.catalog_partitions(spark, out, PROCESSED_TABLE)
+    return pipeline.catalog_partitions(spark, out, PROCESSED_TABLE, processed_trips(spark, data_dir).schema)
 
 
 def write_by_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +113,34 @@ def latest_delivery_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_delivery_per_trip(processed_trips(spark, data_dir))
 
 
+def batch_content_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and coded column, how far the mix of values moved from the week before."""
+    return quality.batch_content_drift(raw_trips(spark, data_dir))
+
+
+def trips_under_way_hourly(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
+    """For each hour, the most trips on the road at one moment, when that was, and the mean."""
+    return fleet.trips_under_way_hourly(clean_trips(raw_trips(spark, data_dir), rules), rules.start, rules.end)
+
+
 # Zone matrix ------------------------------------------------------------------
 
 def trip_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per ordered pair of zone names, published as a replaceable view."""
-    processed_trips(spark, data_dir).createOrReplaceTempView("processed_trips_all")
-    zone_table(spark, data_dir).createOrReplaceTempView("taxi_zones_lookup")
-    return zones.publish_view(spark, "trip_matrix", "processed_trips_all", "taxi_zones_lookup")
+    return zones.publish_matrix(spark, "trip_matrix", processed_trips(spark, data_dir), zone_table(spark, data_dir))
+
+
+def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every processed trip with borough, zone and service zone of both ends, as a permanent view.
+
+    Loads the processed table and the zone lookup into the catalog first, so that the view has
+    something to stand on; loads of single dates show in it without publishing it again.
+    """
+    backfill_run_dates(spark, data_dir)
+    folder = lasting_dir(spark, ZONES_TABLE)
+    zone_table(spark, data_dir).write.mode("overwrite").parquet(folder)
+    catalog_folder(spark, folder, ZONES_TABLE)
+    return zones.publish_trips_with_zones(spark, "trips_with_zones", PROCESSED_TABLE, ZONES_TABLE)
 
 
 def trip_matrix_merged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,6 +450,21 @@ def alert_run_match(spark: SparkSession, data_dir: str) -> DataFrame:
                                   table(spark, data_dir, "job_runs"))
 
 
+def retry_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alerts start a retry of the daily trip load, and what stops the others."""
+    return retries.retry_decisions(runlog.decode_alerts(table(spark, data_dir, "alerts")), table(spark, data_dir, "job_runs"))
+
+
+def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed first try with all its retries, how it ended and how long recovery took."""
+    return retries.failure_incidents(table(spark, data_dir, "run_attempts"))
+
+
+def retry_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, the time between failed runs and their retries against the configured delay."""
+    return retries.retry_delay_profile(table(spark, data_dir, "run_attempts"))
+
+
 # Streams over the tables ------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

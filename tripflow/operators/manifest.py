@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.trips import epoch_micros
 from tripflow.operators.zones import bounded_broadcast
 from tripflow.rules import RAW_CONTRACT
 
@@ -97,7 +98,7 @@ def file_landing_latency(manifest: DataFrame) -> DataFrame:
     """
     files = listed_files(manifest).select("run_date", "landed_at")
     start = F.col("run_date").cast("timestamp_ntz")
-    lag_hours = F.timestamp_diff("MICROSECOND", start, F.col("landed_at")) / F.lit(3_600_000_000.0)
+    lag_hours = (epoch_micros(F.col("landed_at")) - epoch_micros(start)) / F.lit(3_600_000_000.0)
     next_day = F.date_add(F.col("run_date"), 1).cast("timestamp_ntz")
     return (files.groupBy("run_date")
             .agg(F.count(F.lit(1)).alias("files"), F.min("landed_at").alias("first_landed"),

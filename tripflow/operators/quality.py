@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from tripflow.functions.trips import has_outer_ws, normalised_flag, strip_ws
 from tripflow.operators.cleaning import _dtype, rejection_reason, rule_flags
 from tripflow.rules import RAW_CONTRACT, TripRules
+from tripflow.session import checkpoint_root
+
+#: Raw columns that hold codes, whose mix of values should change slowly.
+CODED_COLUMNS = ("VendorID", "passenger_count", "PULocationID", "DOLocationID", "payment_type")
 
 
 def cleaning_counts(raw: DataFrame, rules: TripRules = TripRules(), by: tuple[str, ...] = ()) -> DataFrame:
@@ -219,3 +223,31 @@ def midnight_crossing_trips(cleaned: DataFrame, dropoff: str = "tpep_dropoff_dat
                  F.max(days).alias("max_days"))
             .select("pickup_date", "trips", "crossing", (F.col("crossing") / F.col("trips")).alias("share"),
                     "max_days"))
+
+
+def batch_content_drift(raw: DataFrame, columns: tuple[str, ...] = CODED_COLUMNS, days: int = 7) -> DataFrame:
+    """Per run date and coded column, how far the mix of values moved from the `days` days before.
+
+    drift is half the summed difference between each value's share on the date and its share
+    over all rows of the dates before it: 0 for the same mix, 1 for nothing in common, NULL if
+    there were no rows before.  NULL is a value of its own.
+
+    The rows are reduced to one histogram per date and column, and each histogram is added to
+    those dates that look back on it, so trips are read and shuffled once.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns]))
+    counts = raw.select("run_date", values.alias("v")).groupBy("run_date", "v.column", "v.value").agg(F.count("*").alias("n"))
+    checkpoint_root(raw.sparkSession)
+    counts = counts.checkpoint()
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(days)))
+    seen = (
+        counts.select("*", ahead.alias("ahead"))
+        .groupBy(F.date_add("run_date", F.col("ahead")).alias("run_date"), "column", "value")
+        .agg(F.sum(F.when(F.col("ahead") == 0, F.col("n")).otherwise(0)).alias("now"),
+             F.sum(F.when(F.col("ahead") > 0, F.col("n")).otherwise(0)).alias("before")))
+    # One row per run date and column, as every row has a value in each.
+    totals = seen.groupBy("run_date", "column").agg(F.sum("now").alias("rows"), F.sum("before").alias("previous_rows"))
+    totals = totals.where("rows > 0")
+    apart = F.abs(F.col("now") / F.col("rows") - F.try_divide(F.col("before"), F.col("previous_rows")))
+    return (seen.join(totals, ["run_date", "column"]).groupBy("run_date", "column", "rows", "previous_rows")
+            .agg((F.sum(apart) / 2).alias("drift")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.alerts import decoded_columns
+from tripflow.functions.alerts import decode
 from tripflow.functions.trips import epoch_micros, strip_ws
 from tripflow.operators.zones import bounded_broadcast
 from tripflow.session import checkpoint_root
@@ -167,9 +167,7 @@ def error_classes(runs: DataFrame) -> DataFrame:
 
 def decode_alerts(alerts: DataFrame, column: str = "envelope") -> DataFrame:
     """Each notification with its alarm name, failure reason and parse status."""
-    cols = decoded_columns(F.col(column))
-    return alerts.select("alert_id", "received_at", "message_id",
-                         *[c.alias(k) for k, c in cols.items()])
+    return decode(alerts, column).select("alert_id", "received_at", "message_id", "alarm_name", "reason", "status")
 
 
 def alert_summary_daily(decoded: DataFrame) -> DataFrame:
@@ -186,9 +184,10 @@ def dedupe_alerts(alerts: DataFrame) -> DataFrame:
                     F.col("_e.received_at").alias("received_at"), "deliveries"))
 
 
-def alert_run_match(decoded: DataFrame, runs: DataFrame, prefix: str = "trip-etl",
-                    job_name: str = DAILY_LOAD_JOB) -> DataFrame:
-    """Attach each matching alert to the run most recently started at or before it.
+def run_before(alerts: DataFrame, runs: DataFrame, fields: list[str]) -> DataFrame:
+    """`alerts` with `run`, a struct of the run started last at or before `received_at`, or NULL.
+
+    `run` holds `started_on`, `run_id` (ties go to the greatest) and `fields`.
 
     An as-of join as a distributed ordered scan, with no pairs and no group
     gathered in one place: alerts and runs are range-partitioned together on
@@ -200,35 +199,29 @@ def alert_run_match(decoded: DataFrame, runs: DataFrame, prefix: str = "trip-etl
     no earlier run.  An alert without an arrival time sorts ahead of every run,
     so it matches none.
     """
-    spark = decoded.sparkSession
-    alerts = decoded.where(F.col("alarm_name").startswith(prefix)).select(
-        F.col("alert_id").cast("bigint"), "alarm_name", "received_at")
-    cur = latest_observation(runs.where(F.col("job_name") == job_name)).where(F.col("started_on").isNotNull())
-
-    def none(df: DataFrame, name: str) -> Column:
-        return F.lit(None).cast(df.schema[name].dataType).alias(name)
-
-    ev_runs = cur.select(F.col("started_on").alias("_t"), F.lit(0).alias("_kind"), none(alerts, "alert_id"),
-                         none(alerts, "alarm_name"), none(alerts, "received_at"),
-                         "started_on", "run_id", "state")
-    ev_alerts = alerts.select(F.col("received_at").alias("_t"), F.lit(1).alias("_kind"), "alert_id",
-                             "alarm_name", "received_at", none(cur, "started_on"), none(cur, "run_id"),
-                             none(cur, "state"))
-    order = ["_t", "_kind", "run_id", "alert_id"]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _ranged(ev_runs.unionByName(ev_alerts), order)
-    run = F.when(F.col("_kind") == 0, F.struct("started_on", "run_id", "state"))
+    spark = alerts.sparkSession
+    own = F.struct("started_on", "run_id", *fields)
+    runs = runs.where(F.col("started_on").isNotNull()).select(
+        F.col("started_on").alias("_t"), F.lit(0).alias("_kind"), F.col("run_id").alias("_tie"), own.alias("_run"))
+    alerts = alerts.select(F.col("received_at").alias("_t"), F.lit(1).alias("_kind"),
+                           F.col("alert_id").cast("string").alias("_tie"), F.struct(*alerts.columns).alias("_alert"))
+    order = ["_t", "_kind", "_tie"]
+    ranged = _ranged(runs.unionByName(alerts, allowMissingColumns=True), order)
     so_far = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = ranged.withColumn("_own", F.max(run).over(so_far)).where(F.col("_kind") == 1)
-    closing = ranged.groupBy("_pid").agg(F.max(run).alias("_last"))
+    filled = ranged.withColumn("_own", F.max("_run").over(so_far)).where(F.col("_kind") == 1)
+    closing = ranged.groupBy("_pid").agg(F.max("_run").alias("_last"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    pids = spark.range(parts).select(F.col("id").cast("int").alias("_pid"))
-    carry = (pids.join(closing, "_pid", "left")
-             .select("_pid", F.max("_last").over(earlier).alias("_carry")))
-    matched = (filled.join(F.broadcast(carry), "_pid", "left")
-               .select("alert_id", "alarm_name", "received_at", F.coalesce("_own", "_carry").alias("_m")))
-    return matched.select("alert_id", "alarm_name", F.col("_m.run_id").alias("run_id"),
-                          F.col("_m.state").alias("run_state"),
-                          F.when(F.col("_m").isNotNull(),
-                                 F.timestamp_diff("SECOND", F.col("_m.started_on"), F.col("received_at")))
-                          .alias("lag_s"))
+    pids = spark.range(int(spark.conf.get("spark.sql.shuffle.partitions"))).select(F.col("id").cast("int").alias("_pid"))
+    carry = pids.join(closing, "_pid", "left").select("_pid", F.max("_last").over(earlier).alias("_carry"))
+    return filled.join(F.broadcast(carry), "_pid", "left").select("_alert.*", F.coalesce("_own", "_carry").alias("run"))
+
+
+def alert_run_match(decoded: DataFrame, runs: DataFrame, prefix: str = "trip-etl",
+                    job_name: str = DAILY_LOAD_JOB) -> DataFrame:
+    """Attach each matching alert to the run most recently started at or before it (see `run_before`)."""
+    alerts = decoded.where(F.col("alarm_name").startswith(prefix)).select(
+        F.col("alert_id").cast("bigint"), "alarm_name", "received_at")
+    matched = run_before(alerts, latest_observation(runs.where(F.col("job_name") == job_name)), ["state"])
+    micros = epoch_micros(F.col("received_at")) - epoch_micros(F.col("run.started_on"))
+    return matched.select("alert_id", "alarm_name", F.col("run.run_id").alias("run_id"),
+                          F.col("run.state").alias("run_state"), F.floor(micros / 1_000_000).cast("bigint").alias("lag_s"))

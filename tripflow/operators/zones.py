@@ -44,50 +44,55 @@ def attach_zones(trips: DataFrame, zones: DataFrame, roles: dict[str, str] | Non
     return out
 
 
+def pair_counts(trips: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Trips per ordered pair of zone ids, and per value of the `by` columns."""
+    return trips.groupBy(*by, "pulocationid", "dolocationid").agg(F.count(F.lit(1)).alias("trips"))
+
+
+def matrix_of_pairs(pairs: DataFrame, zones: DataFrame, merge_quoted: bool = False) -> DataFrame:
+    """The trip matrix from counts per id pair (`pulocationid`, `dolocationid`, `trips`)."""
+    named = attach_zones(pairs, zones)
+    clean = [strip_quotes(F.col(c)).alias(c) for c in ("pickup_zone", "dropoff_zone")]
+    if merge_quoted:
+        named = named.select(*clean, "trips")
+    summed = named.groupBy("pickup_zone", "dropoff_zone").agg(F.sum("trips").alias("trip_count"))
+    return summed if merge_quoted else summed.select(*clean, "trip_count")
+
+
 def trip_matrix(trips: DataFrame, zones: DataFrame, merge_quoted: bool = False) -> DataFrame:
     """Trips per ordered pair of pickup and dropoff zone names.
 
+    Trips are counted per id pair first, so names are looked up once per pair and not
+    once per trip; an id listed twice in the lookup still counts its trips twice.
     Groups on the raw names and removes double quotes only afterwards, so a quoted
     and a bare spelling stay separate rows with equal labels; `merge_quoted=True`
     strips first and merges them.  Ids sharing a name are counted together and
-    unmatched ids form a NULL group.  Partial aggregation before the one shuffle
-    absorbs hot zone pairs.
+    unmatched ids form a NULL group.
     """
-    joined = attach_zones(trips.select("pulocationid", "dolocationid"), zones)
-    if merge_quoted:
-        return (joined.groupBy(strip_quotes(F.col("pickup_zone")).alias("pickup_zone"),
-                               strip_quotes(F.col("dropoff_zone")).alias("dropoff_zone"))
-                .agg(F.count(F.lit(1)).alias("trip_count")))
-    return (joined.groupBy("pickup_zone", "dropoff_zone")
-            .agg(F.count(F.lit(1)).alias("trip_count"))
-            .select(strip_quotes(F.col("pickup_zone")).alias("pickup_zone"),
-                    strip_quotes(F.col("dropoff_zone")).alias("dropoff_zone"),
-                    "trip_count"))
-
-
-# Raw names are counted once and cleaned afterwards, as in `trip_matrix`.
-MATRIX_VIEW = """
-CREATE OR REPLACE {kind} {name} AS
-WITH named AS (
-    SELECT origins.Zone AS from_name, destinations.Zone AS to_name
-    FROM {trips} AS trips
-    LEFT JOIN {zones} AS origins ON origins.LocationID = trips.pulocationid
-    LEFT JOIN {zones} AS destinations ON destinations.LocationID = trips.dolocationid
-), counted AS (
-    SELECT from_name, to_name, count(*) AS trip_count FROM named GROUP BY ALL
-)
-SELECT translate(from_name, '"', '') AS pickup_zone, translate(to_name, '"', '') AS dropoff_zone, trip_count
-FROM counted
-"""
-
-
-def publish_view(spark: SparkSession, name: str, trips_table: str, zones_table: str,
-                 temporary: bool = True) -> DataFrame:
-    """Publishes the trip matrix as a replaceable named view over two tables.
-
-    The view is stored SQL, so it always reflects the current contents of the
-    processed table.  A permanent view needs both tables to be in the catalog.
+    return matrix_of_pairs(pair_counts(trips), zones, merge_quoted)
+
+
+def publish_matrix(spark: SparkSession, name: str, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Publishes the trip matrix of two tables as the session's view `name`, replacing it if it exists."""
+    trip_matrix(trips, zones).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def publish_trips_with_zones(spark: SparkSession, name: str, trips_table: str, zones_table: str,
+                             roles: dict[str, str] | None = None,
+                             fields: tuple[str, ...] = ("Borough", "Zone", "service_zone")) -> DataFrame:
+    """Publishes every trip with the lookup's fields for each role as the permanent view `name`.
+
+    Both tables must be in the catalog.  The view holds no data: dates loaded later and
+    changed zone names show at once, in every session on that catalog.  Trips keep their
+    columns; each role adds `<role>_<field>`, with double quotes removed from the zone
+    name.  Unknown ids give NULL, and an id listed twice gives the trip twice.
     """
-    kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    spark.sql(MATRIX_VIEW.format(kind=kind, name=name, trips=trips_table, zones=zones_table))
+    columns, joins = ["trips.*"], []
+    for role, key in (roles or DEFAULT_ROLES).items():
+        for field in fields:
+            value = f"{role}.{field}"
+            columns.append(f"translate({value}, '\"', '') AS {role}_zone" if field == "Zone" else f"{value} AS {role}_{field.lower()}")
+        joins.append(f"LEFT JOIN {zones_table} AS {role} ON {role}.LocationID = trips.{key}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM {trips_table} AS trips {' '.join(joins)}")
     return spark.table(name)

@@ -18,7 +18,7 @@ from tripflow.operators.cleaning import clean_trips, project_processed, rule_fla
 from tripflow.operators.manifest import audit_files, split_by_audit
 from tripflow.operators.quality import cleaning_counts, quarantine_rejected_trips
 from tripflow.rules import TripRules
-from tripflow.sources.catalog import catalog_folder, partition_row_counts, register_partition
+from tripflow.sources.catalog import add_dates, catalog_folder, declare_table, partition_row_counts
 from tripflow.sources.files import require_input, write_daily_parquet, write_partitioned
 
 AUDIT_SCHEMA = T.StructType([
@@ -70,7 +70,8 @@ def daily_load(spark: SparkSession, read_batch: Callable[[], DataFrame], out_roo
     write_daily_parquet(processed, out_root, run_date)
     m = obs.get
     if table:
-        register_partition(spark, table, out_root, run_date)
+        declare_table(spark, table, out_root, processed.schema)
+        add_dates(spark, table, [run_date])
     row = (run_date, m["initial_count"], m["final_count"], m["initial_count"] - m["final_count"],
            m["written_count"])
     return spark.createDataFrame([row], AUDIT_SCHEMA)
@@ -80,24 +81,26 @@ def backfill_run_dates(spark: SparkSession, raw: DataFrame, out_root: str, table
                        rules: TripRules = TripRules()) -> DataFrame:
     """Rebuilds the whole processed table, one `run_date=` partition per batch.
 
-    One write replaces the table, so every date is rebuilt from its own rows and
-    a date whose rows are all filtered out ends with no rows.  Per-date counts
-    come from one aggregation over the raw rows, which reads only the few
-    columns the rules need.  The table is cataloged after the write.
+    One write replaces the table, so every date is rebuilt from its own rows.  Per-date
+    counts come from one aggregation over the raw rows, which reads only the few columns
+    the rules need.  The table is cataloged after the write; a date whose rows are all
+    filtered out is listed as an empty partition.
     """
     processed = process_trips(raw, rules)
     write_partitioned(processed, out_root, ("run_date",))
+    # One row per run date.
+    counts = cleaning_counts(raw, rules, by=("run_date",)).collect()
     if table:
-        # Single dates loaded since the last backfill may lie in folders of their own.
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        catalog_folder(spark, out_root, table)
-    return cleaning_counts(raw, rules, by=("run_date",))
+        declare_table(spark, table, out_root, processed.schema)
+        add_dates(spark, table, [row["run_date"] for row in counts if row["run_date"]])
+    return spark.createDataFrame(counts, AUDIT_SCHEMA)
 
 
-def catalog_partitions(spark: SparkSession, out_root: str, table: str) -> DataFrame:
+def catalog_partitions(spark: SparkSession, out_root: str, table: str,
+                       without_files: T.StructType | None = None) -> DataFrame:
     """Registers the processed folder as one table partitioned by run date and
     lists each visible partition with its row count."""
-    catalog_folder(spark, out_root, table)
+    catalog_folder(spark, out_root, table, without_files=without_files)
     return partition_row_counts(spark, table, "run_date")
 
 
@@ -105,7 +108,7 @@ def write_by_pickup_date(processed: DataFrame, path: str) -> DataFrame:
     """Writes the processed trips in one folder per pickup date and returns the
     rows found in each folder when read back."""
     write_partitioned(processed, path, ("pickup_date",))
-    back = processed.sparkSession.read.parquet(path)
+    back = processed.sparkSession.read.schema(processed.schema).parquet(path)
     return back.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -125,11 +128,14 @@ def load_conforming_files(spark: SparkSession, manifest: DataFrame, trips: DataF
     `<out_root>/processed`; returns per run date the files listed, the files
     quarantined, the processed rows loaded and the raw rows quarantined.
     """
-    audit = audit_files(manifest, trips)
+    folder = f"{out_root}/audited_files"
+    audit_files(manifest, trips).write.mode("overwrite").parquet(folder)
+    audit = spark.read.parquet(folder)
     audit.where(~F.col("usable")).write.mode("overwrite").parquet(f"{out_root}/quarantined_files")
     keep, held = split_by_audit(trips, audit)
-    write_partitioned(process_trips(keep, rules), f"{out_root}/processed", ("run_date",))
-    loaded = (spark.read.parquet(f"{out_root}/processed").groupBy("run_date")
+    processed = process_trips(keep, rules)
+    write_partitioned(processed, f"{out_root}/processed", ("run_date",))
+    loaded = (spark.read.schema(processed.schema).parquet(f"{out_root}/processed").groupBy("run_date")
               .agg(F.count(F.lit(1)).alias("rows_loaded")))
     held_rows = held.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     files = (audit.groupBy("run_date")

@@ -65,5 +65,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     `tripflow.work.dir` names the root when set; otherwise the checkpoint root is
     used.  Each call gets its own sub-folder so concurrent runs never collide.
     """
-    base = spark.conf.get(WORK_DIR_CONF, None) or f"{checkpoint_root(spark)}/tripflow"
-    return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    return f"{_work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder of the lasting table `name`, the same on every run."""
+    return f"{_work_root(spark)}/tables/{name}"
+
+
+def _work_root(spark: SparkSession) -> str:
+    return (spark.conf.get(WORK_DIR_CONF, None) or f"{checkpoint_root(spark)}/tripflow").rstrip("/")

@@ -123,15 +123,28 @@ def load_run_date(spark: SparkSession, root: str, run_date: dt.date, layout: str
     return df.withColumn("run_date", F.lit(run_date))
 
 
+def scan_dates(spark: SparkSession, root: str, dates: list[dt.date], layout: str = "%Y-%m-%d",
+               schema: T.StructType = RAW_FILE_SCHEMA) -> DataFrame:
+    """The raw Parquet files of several run dates, read under one schema in one scan.
+
+    `run_date` is taken from the name of each file's folder, which must end in `YYYY-MM-DD`.
+    """
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1)
+    return (spark.read.schema(schema).parquet(*[batch_path(root, date, layout) for date in dates])
+            .withColumn("run_date", F.to_date(folder)))
+
+
 def scan_daily_csv(spark: SparkSession, root: str, run_date: dt.date, schema: T.StructType,
                    layout: str = "%Y-%m-%d",
                    timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> DataFrame:
     """One run date's raw trips delivered as CSV with a header, under `schema`.
 
     The header is checked against the declared column names and any value that
-    does not parse fails the read, so bad input never turns into NULLs.  An empty
-    field is NULL and `NaN` reads back as NaN.
+    does not parse fails the read, in columns that the caller drops too, so bad input
+    never turns into NULLs.  An empty field is NULL and `NaN` reads back as NaN.
     """
+    # True for every row, but only known after all its columns were parsed.
+    parsed = F.pmod(F.hash(*schema.names), F.lit(1)) == 0
     return (spark.read.schema(schema)
             .option("header", True)
             .option("enforceSchema", False)
@@ -139,7 +152,7 @@ def scan_daily_csv(spark: SparkSession, root: str, run_date: dt.date, schema: T.
             .option("timestampNTZFormat", timestamp_format)
             .option("timestampFormat", timestamp_format)
             .option("nanValue", "NaN")
-            .csv(batch_path(root, run_date, layout)))
+            .csv(batch_path(root, run_date, layout)).where(parsed))
 
 
 def zone_lookup_table(spark: SparkSession, path: str, name: str | None = None, sep: str = ",",
@@ -172,6 +185,20 @@ def write_daily_parquet(df: DataFrame, root: str, run_date: dt.date, mode: str =
     return path
 
 
+def replace_dates(df: DataFrame, root: str, dates: list[dt.date]) -> None:
+    """Makes the rows of `df` the only ones of these run dates; all other dates stay.
+
+    One write replaces every date that has rows.  Dates that have none are then emptied, so a
+    reader never finds a date missing that is about to be replaced.
+    """
+    (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(root))
+    # One row per run date.
+    filled = {row[0] for row in df.select("run_date").distinct().collect()}
+    for date in sorted(set(dates) - filled):
+        write_daily_parquet(df.limit(0), root, date)
+
+
 def write_partitioned(df: DataFrame, path: str, keys: tuple[str, ...] = ("pickup_date",),
                       mode: str = "overwrite") -> str:
     """Writes `df` laid out in one folder per value of `keys`.

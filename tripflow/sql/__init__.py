@@ -39,10 +39,15 @@ def _body(stem: str) -> str:
 def statement(name: str) -> str:
     """The full DuckDB statement of query `name`."""
     stem = "processed_trips" if name == "process_trips" else name
-    query = _body(stem)
+    return with_shared(_body(stem), stem)
+
+
+def with_shared(query: str, stem: str = "") -> str:
+    """`query` with the shared expressions it refers to; `stem` names its own file, if it has one."""
+    query = query.strip()
     needed: set[str] = set()
     for cte, _, deps in reversed(_SHARED):
-        if cte != _DEFINES.get(stem) and (re.search(rf"\b{cte}\b", query) or cte in needed):
+        if cte != _DEFINES.get(stem, "") and (re.search(rf"\b{cte}\b", query) or cte in needed):
             needed.add(cte)
             needed.update(deps)
     ctes = [f"{cte} AS (\n{_body(f)}\n)" for cte, f, _ in _SHARED if cte in needed]

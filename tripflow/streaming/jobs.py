@@ -9,16 +9,18 @@ rewritten at each micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripflow.functions.alerts import decoded_columns
+from tripflow.functions.alerts import repeated_keys_allowed
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.quality import cleaning_counts
-from tripflow.operators.runlog import latest_run_single_pass
-from tripflow.operators.zones import trip_matrix
+from tripflow.operators.runlog import decode_alerts, latest_run_single_pass
+from tripflow.operators.zones import matrix_of_pairs, pair_counts
 from tripflow.plans.pipeline import process_trips
 from tripflow.rules import TripRules
 
@@ -58,15 +60,16 @@ def _run(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def complete_to_table(df: DataFrame, out: str, checkpoint: str) -> None:
-    """Runs an aggregating stream, keeping its complete result at `out`.
+def complete_to_table(df: DataFrame, out: str, checkpoint: str,
+                      finish: Callable[[DataFrame], DataFrame] = lambda result: result) -> None:
+    """Runs an aggregating stream, keeping its complete result, put through `finish`, at `out`.
 
     Each micro-batch rewrites the Parquet table with the full current result (the
     state is one row per group, so the rewrite is bounded by the number of groups,
     not by the rows streamed); a restart resumes from the checkpointed state.
     """
     def replace(batch: DataFrame, _: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        finish(batch).write.mode("overwrite").parquet(out)
 
     _run(df.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
 
@@ -147,11 +150,11 @@ def streaming_trip_matrix(spark: SparkSession, trips_path: str, schema: T.Struct
                           out: str, checkpoint: str, rules: TripRules = TripRules()) -> DataFrame:
     """The zone-pair trip matrix kept current as raw trips stream in.
 
-    The static lookup is joined to each micro-batch; the state is one count per
-    zone-name pair, so it stays bounded however many trips arrive.
+    The state is one count per zone-id pair, so it stays bounded however many trips
+    arrive.  Names are looked up when the result is written.
     """
     processed = process_trips(read_stream(spark, trips_path, schema), rules)
-    complete_to_table(trip_matrix(processed, zones), out, checkpoint)
+    complete_to_table(pair_counts(processed), out, checkpoint, lambda pairs: matrix_of_pairs(pairs, zones))
     return spark.read.parquet(out)
 
 
@@ -166,10 +169,9 @@ def streaming_run_date_audit(spark: SparkSession, trips_path: str, schema: T.Str
 def streaming_decode_alerts(spark: SparkSession, alerts_path: str, schema: T.StructType, out: str,
                             checkpoint: str) -> DataFrame:
     """Decodes failure notifications as they arrive, appending one row per delivery."""
-    alerts = read_stream(spark, alerts_path, schema)
-    cols = decoded_columns(F.col("envelope"))
-    decoded = alerts.select("alert_id", "received_at", "message_id", *[c.alias(k) for k, c in cols.items()])
-    append_to_table(decoded, out, checkpoint)
+    # The stream analyses its query again when it starts.
+    with repeated_keys_allowed(spark):
+        append_to_table(decode_alerts(read_stream(spark, alerts_path, schema)), out, checkpoint)
     return spark.read.parquet(out)
 
 
