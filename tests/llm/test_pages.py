@@ -6,7 +6,7 @@ import html
 import re
 
 from tripflow.llm import jobs
-from tripflow.llm.html_content import ContentModel
+from tripflow.llm.html_content import ContentModel, extract_main_text
 
 
 def test_articles_of_all_pages(spark, small_dir):
@@ -41,3 +41,23 @@ def test_hidden_elements_without_end_tags():
     assert text("<article><div><select><option>one<option>two</div><p>told</p></article>") == "told"
     assert text("<article><form><p>Name</p><button>Go<button>Stop</button></form><p>told</p></article>") == "told"
     assert text("<body><form><input><article><p>told</p></article></form>") == "told"
+
+
+def test_names_and_teasers():
+    """Made-up pages whose class names only sound like boilerplate, and pages with several articles."""
+    text = ContentModel({}).text
+    story = "<p>A long story about people and how they live together, told in full.</p>"
+    told = "A long story about people and how they live together, told in full."
+    assert text(f"<article><h1>T</h1><div class='social-science'>{story}</div></article>") == f"T\n{told}"
+    assert text(f"<article><h1>T</h1>{story}<div class='comment-list'>{story}</div></article>") == f"T\n{told}"
+    assert text(f"<section><article>{story}</article></section><section><article><p>Next</p></article></section>") == told
+    assert text(f"<main><article>{story}<article class=comments><p>Me too</p></article></article></main>") == told
+
+
+def test_empty_and_odd_tables(spark):
+    rows = [(1, None, "x"), (1, None, "x"), (None, "<p>a</p>" * 50_000, "x"), (2, "", "x")]
+    pages = spark.createDataFrame(rows, "page_id int, html string, main_text string")
+    found = extract_main_text(pages)
+    assert found.columns == pages.columns
+    assert sorted(len(r["main_text"]) for r in found.collect()) == [0, 0, 0, 99_999]
+    assert extract_main_text(pages.limit(0)).collect() == []

@@ -95,7 +95,8 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     )
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     copies = whole + F.when(F.col("middle") <= F.col("target") - whole * F.col("source_size"), 1).otherwise(0)
-    share = lambda epoch: F.least(F.lit(1.0), (epoch * F.col("source_size") + F.col("middle")) / F.col("target"))
+    # A source without words has no target.
+    share = lambda epoch: F.least(F.lit(1.0), F.try_divide(epoch * F.col("source_size") + F.col("middle"), F.col("target")))
     due = lambda y: F.when(F.col("ramp") == 1, y).otherwise(
         (F.sqrt(1 + (F.col("ramp") * F.col("ramp") - 1) * y) - 1) / (F.col("ramp") - 1))
     epochs = F.when(F.col("copies") > 0, F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))

@@ -42,11 +42,15 @@ CONTENT_MARKS = frozenset("article main".split())
 BOILERPLATE_MARKS = frozenset("""ad ads advert advertisement aside banner breadcrumb comment comments consent cookie cookies disqus
 footer menu nav navbar navigation newsletter notice pagination popup promo promoted related replies share sidebar social
 sponsor sponsored subscribe toolbar widget""".split())
+#: Words that only place or shape what they are joined to, as in `comment-list`.
+LAYOUT_WORDS = frozenset("""area articles bar block body bottom box buttons container content footer form global group header icons
+inner item items left links list main media outer page posts primary right secondary section signup site thread top wrap
+wrapper""".split())
 #: Tags that say something about their text; lists, tables and divisions are used for anything.
 TELLING_TAGS = frozenset("address article aside blockquote figure footer h1 h2 h3 h4 h5 h6 header main nav p pre".split())
 #: Features overlap, so their log-odds are not added up in full.
 FEATURE_WEIGHT = 0.35
-_NAME = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[a-z]+")
 
 
 class Block:
@@ -106,7 +110,7 @@ class PageTree(HTMLParser):
         if tag in VOID:
             return
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        self.blocks.append(Block(self.open[-1], tag, frozenset(_NAME.findall(named.lower()))))
+        self.blocks.append(Block(self.open[-1], tag, frozenset(named.lower().split())))
         self.open.append(len(self.blocks) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -147,32 +151,50 @@ class PageTree(HTMLParser):
 def _features(block: Block) -> list[str]:
     size = min(4, int(math.log10(block.chars + 1) * 1.5))
     links = "none" if not block.chars else "few" if 2 * block.linked < block.chars else "most"
-    found = [f"size {size} links {links}", *(f"name {name}" for name in sorted(block.names))]
+    found = [f"size {size} links {links}", *(f"name {word}" for word in sorted({w for name in block.names for w in _WORD.findall(name)}))]
     tag = "heading" if re.fullmatch("h[1-6]", block.tag) else block.tag
     return [*found, f"tag {tag}"] if block.tag in TELLING_TAGS else found
 
 
-def _marked(blocks: list[Block], block: Block) -> int | None:
-    """1 for an element that its markup names as the article, 0 for named boilerplate."""
-    if block.tag in CONTENT_MARKS:
-        return 1
-    if block.tag in ("page", "html", "body"):
-        return None
-    if block.tag == "header":
-        # A header within the article holds its title.
-        while block.parent >= 0:
-            block = blocks[block.parent]
-            if block.tag in CONTENT_MARKS:
-                return None
-        return 0
-    return 0 if block.tag in BOILERPLATE_MARKS or block.names & BOILERPLATE_MARKS else None
+def _names_boilerplate(names: frozenset) -> bool:
+    """Whether some name says so as a whole, such as `comments` or `comment-list`, but not `social-science`."""
+    parts = [set(_WORD.findall(name)) for name in names]
+    return any(words & BOILERPLATE_MARKS and words <= BOILERPLATE_MARKS | LAYOUT_WORDS for words in parts)
+
+
+def _marks(blocks: list[Block]) -> list[int | None]:
+    """By block: 1 if its markup names it as the article, 0 if as boilerplate, else None.
+
+    Of several articles beside each other, the one with the most unlinked text is meant; the
+    others are teasers.
+    """
+    told, article = [block.chars - block.linked for block in blocks], [-1] * len(blocks)
+    for i in range(len(blocks) - 1, 0, -1):
+        told[blocks[i].parent] += told[i]
+    for i, block in enumerate(blocks[1:], 1):
+        article[i] = article[block.parent]
+        if article[i] < 0 and block.tag == "article":
+            article[i] = i
+    meant = max((i for i in range(1, len(blocks)) if article[i] == i), key=lambda i: told[i], default=-1)
+    within, marks = [False] * len(blocks), [None] * len(blocks)
+    for i, block in enumerate(blocks[1:], 1):
+        within[i] = within[block.parent] or block.tag in CONTENT_MARKS
+        if block.tag == "article" and (article[i] != meant or i != meant and _names_boilerplate(block.names)):
+            marks[i] = 0
+        elif block.tag in CONTENT_MARKS:
+            marks[i] = 1
+        elif block.tag == "header":
+            # A header within the article holds its title.
+            marks[i] = None if within[i] else 0
+        elif block.tag not in ("html", "body") and (block.tag in BOILERPLATE_MARKS or _names_boilerplate(block.names)):
+            marks[i] = 0
+    return marks
 
 
 def _labels(blocks: list[Block]) -> list[int]:
     """1 for the marked article, what is in it and what it is in; 0 for all else."""
     labels: list[int] = []
-    for block in blocks:
-        mark = _marked(blocks, block)
+    for block, mark in zip(blocks, _marks(blocks)):
         labels.append(mark if mark is not None else labels[block.parent] if block.parent >= 0 else 0)
     for i in range(len(blocks) - 1, 0, -1):
         if labels[i]:
@@ -203,7 +225,7 @@ class ContentModel:
     #: Log-odds that a page has an article somewhere.
     HAS_CONTENT = 4.0
     #: Examples assumed before any page is seen: blocks side with their parents.
-    ASSUMED = {("pair 0", 0): 2000, ("pair 1", 0): 20, ("pair 1", 1): 20, ("tag heading", 1): 20, ("tag p", 1): 20, ("size 0 links most", 0): 20,
+    ASSUMED = {("pair 0", 0): 2000, ("pair 1", 0): 20, ("pair 1", 1): 200, ("tag heading", 1): 20, ("tag p", 1): 20, ("size 0 links most", 0): 20,
                ("size 1 links most", 0): 20, ("size 2 links most", 0): 20, ("size 3 links few", 1): 20, ("size 4 links few", 1): 20}
 
     def __init__(self, counts: dict[tuple[str, int], int]):
@@ -225,8 +247,7 @@ class ContentModel:
         """Log-odds that each block is content, given the whole tree."""
         belief = [sum(self.odds.get(f, 0.0) for f in _features(block)) for block in blocks]
         belief[0] += self.HAS_CONTENT
-        for i, block in enumerate(blocks):
-            mark = _marked(blocks, block)
+        for i, mark in enumerate(_marks(blocks)):
             if mark is not None:
                 belief[i] = 1000.0 if mark else -1000.0
         sent = [0.0] * len(blocks)
