@@ -164,9 +164,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     postings = possible_matches(places, "shingle", shared).distinct().checkpoint()
 
     # First compare each set with one other per shared shingle: this connects groups of near
-    # copies with as many comparisons as they have members.
+    # copies with as many comparisons as they have members.  The one with the fewest rarer
+    # shingles is taken, as it has the fewest changes of its own: most copies resemble it.
     comparison = _Comparison(sets, keyed.select("row", "text"), shingle_words, percent)
-    hubs = postings.groupBy("shingle").agg(F.min(F.struct("content", "n", "place")).alias("hub")).checkpoint()
+    hubs = postings.groupBy("shingle").agg(F.min(F.struct("place", "content", "n")).alias("hub")).checkpoint()
     stars = postings.join(hubs, "shingle").select(
         F.col("hub.content").alias("a"), F.col("hub.n").alias("n_a"), F.col("hub.place").alias("i"),
         F.col("content").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("j"))
