@@ -236,7 +236,6 @@ def test_scores_depend_on_word_order(spark):
     rows = [(i, True, f"the cat sat on the mat number{i}") for i in range(50)]
     rows += [(100, False, "the cat sat on the mat"), (101, False, "mat the on sat cat the")]
     docs = spark.createDataFrame(rows, "id long, training boolean, text string")
-    model = backoff_model.learn_backoff(docs.filter("training"))
-    found = {r["id"]: r for r in backoff_model.score_texts(docs, model, "training").collect()}
+    found = {r["id"]: r for r in backoff_model.score_texts(docs, "training").collect()}
     assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
     assert found[100]["score"] > found[101]["score"] + 5

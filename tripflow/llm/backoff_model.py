@@ -1,13 +1,12 @@
-"""Log-probabilities of texts under a smoothed n-gram model run as an automaton.
+"""Log-probabilities of texts under smoothed word n-grams, run as a weighted backoff automaton.
 
 A text is read once, word by word.  A state is the one or more words read last, if they stand
-together anywhere in training, and has a weighted arc per word that followed them there.  Part
-of its weight goes to the state without the first of its words, which takes over for words that
-never followed.  All states and arcs are kept, in tables as large as the corpus makes them.
+together anywhere in training.  It has a weighted arc for every word that followed them there,
+and a failure arc to the state without the first of its words, which takes over for all other
+words.  Below the shortest states, a word is weighted by its smoothed frequency.
 
-Below them, a word is weighted by its smoothed frequency; besides, every word can be spelled,
-which helps with rare and new ones.  Spelling states are the byte contexts that are frequent in
-training, and fail over in the same way.
+All n-grams of the corpus count.  They are never gathered in one place: texts are packed into
+blocks, every block asks once for each n-gram it has, and counts come back in the order asked.
 """
 
 from __future__ import annotations
@@ -20,286 +19,261 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripflow.llm.tokens import Texts, Words, mixed, text_slices, word_hashes
-from tripflow.session import checkpoint_root
+from tripflow.llm.tokens import mixed, text_slices, word_hashes
+from tripflow.session import work_dir
 
 #: Words of the longest n-gram.
 LONGEST_NGRAM = 3
-#: Taken off the count of every n-gram and left to the shorter ones.
-NGRAM_DISCOUNT = 0.75
-#: Bytes of the longest context.
-LONGEST_CONTEXT = 4
-#: A byte context becomes a spelling state if it stands before at least this share of all bytes.
-#: No more than 1 / share contexts of one length can, so every task can hold the spelling model.
-CONTEXT_SHARE = 1e-4
-DISCOUNT = 0.5
-#: Marks before and after a text; neither byte occurs in UTF-8.
-BEGIN, END = 0xFE, 0xFF
-#: Texts are traversed in pieces of this many bytes, side by side.  The state depends on the
-#: last LONGEST_CONTEXT bytes alone, so a piece starts that much earlier to be in it.
-PIECE = 2048
+#: Weight of the shorter n-grams, in occurrences of a state.
+PRIOR = 2.0
+#: Characters of the texts that are scored together; a longer document is a block of its own.
+BLOCK_CHARS = 4_000_000
+#: Characters of the texts whose n-grams are counted together.
+SHARD_CHARS = 8_000_000
+#: Words that one of the readers working side by side reads.
+STRIDE = 256
 #: Stand for the end and the start of a text among the hashes of words.
-_END_WORD, _BEGIN_WORD = np.uint64(1), np.uint64(2)
-#: Probability that a word is spelled rather than taken whole.
-SPELLED = 0.02
-
+_END, _BEGIN = np.uint64(1), np.uint64(2)
 
-def _training_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words, by hash, and of bytes with the LONGEST_CONTEXT bytes before them, packed in a number."""
-    for batch in batches:
-        for texts in text_slices(batch.column(0)):
-            n = len(texts.bounds) - 1
-            room = LONGEST_CONTEXT + 1
-            data = np.full(len(texts.data) + n * room, BEGIN, dtype=np.uint8)
-            starts = texts.bounds[:-1] + np.arange(n) * room + LONGEST_CONTEXT
-            owners = np.repeat(np.arange(n), np.diff(texts.bounds))
-            data[np.arange(len(texts.data)) + owners * room + LONGEST_CONTEXT] = texts.data
-            data[starts + np.diff(texts.bounds)] = END
-            grams = np.zeros(len(data) - LONGEST_CONTEXT, dtype=np.int64)
-            for j in range(room):
-                grams = (grams << 8) | data[j:len(grams) + j]
-            found, counts = np.unique(grams[data[LONGEST_CONTEXT:] != BEGIN], return_counts=True)
-            words, times = np.unique(np.append(word_hashes(texts).hashes, np.full(n, _END_WORD)), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat([False, True], [len(found), len(words)])),
-                 pa.array(np.append(found, words.view(np.int64))), pa.array(np.append(counts, times))],
-                names=["word", "key", "n"])
+ASKED = "shard long, block long, length int, keys binary, counts binary"
+ANSWERED = "shard long, block long, length int, counts binary, total long, kinds long"
 
 
-def _ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The words of `n` texts, each text followed by its end, and the n-grams that close with them.
+class Ngrams:
+    """The words of a block's texts, each text between a start and an end, and their n-grams.
 
-    Returns hashes, documents and, for each length from 2 words on, the hashes of every word's
-    n-gram and of the state it leaves.  A text is preceded by as many starts as needed.
+    `keys[n]` are the distinct hashes of its n-grams of n + 1 words, ascending, and `of[n]`
+    says which of them each word closes; -1 where the text has not enough words before.
     """
-    ends = np.searchsorted(words.docs, np.arange(n), "right")
-    hashes, docs = np.insert(words.hashes, ends, _END_WORD), np.insert(words.docs, ends, np.arange(n))
-    place = np.arange(len(docs)) - np.searchsorted(docs, docs)
-    grams, state = [], np.zeros(len(hashes), np.uint64)
-    for back in range(1, LONGEST_NGRAM):
-        earlier = np.where(place >= back, np.roll(hashes, back), _BEGIN_WORD)
-        state = mixed(state * np.uint64(0x9E3779B97F4A7C15) + earlier + np.uint64(back))
-        grams.append((mixed(state ^ (hashes * np.uint64(0xD6E8FEB86659FD93))), state))
-    return hashes, docs, grams
-
-
-class BackoffModel:
-    """Dense tables of the automaton: per state and byte, the next state and the log10 weight."""
 
-    def __init__(self, contexts: dict[bytes, dict[int, int]], tokens: int, vocabulary: int):
-        """`contexts` maps a context to how often each byte followed it; the empty one is required.
+    def __init__(self, texts: list[pa.Array]):
+        words, docs, first = [], [], 0
+        for column in texts:
+            for part in text_slices(column):
+                found, n = word_hashes(part), len(part.bounds) - 1
+                starts = np.searchsorted(found.docs, np.arange(n))
+                ends = np.append(starts[1:], len(found.docs))
+                words.append(np.insert(found.hashes, np.append(starts, ends), np.repeat([_BEGIN, _END], n)))
+                owners = np.insert(found.docs, np.append(starts, ends), np.tile(np.arange(n), 2))
+                # A start is put before the end of the text before it, if both fall on one place.
+                order = np.argsort(owners, kind="stable")
+                words[-1], owners = words[-1][order], owners[order]
+                docs.append(owners + first)
+                first += n
+        self.words = np.concatenate(words) if words else np.empty(0, np.uint64)
+        self.docs = np.concatenate(docs) if docs else np.empty(0, np.int64)
+        self.texts = first
+        place = np.arange(len(self.docs)) - np.searchsorted(self.docs, self.docs)
+        self.keys, self.of, grams = [], [], self.words
+        for n in range(LONGEST_NGRAM):
+            if n:
+                grams = mixed(np.roll(grams, 1) * np.uint64(0x9E3779B97F4A7C15) + self.words)
+            whole = place >= n
+            keys, found = np.unique(grams[whole], return_inverse=True)
+            of = np.full(len(grams), -1, dtype=np.int64)
+            of[whole] = found
+            self.keys.append(keys)
+            self.of.append(of)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows as lists of about BLOCK_CHARS of text."""
+    for batch in batches:
+        sizes, first = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()), 0
+        while first < batch.num_rows:
+            before = sizes[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(sizes, before + BLOCK_CHARS, "right")))
+            part = batch.slice(first, last - first)
+            lists = [pa.ListArray.from_arrays([0, part.num_rows], column) for column in part.columns]
+            yield pa.RecordBatch.from_arrays(lists, names=["others", "texts", "training"])
+            first = last
+
+
+def _asked(batches: Iterator[pa.RecordBatch], shard_bits: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams by ranges of their hash, with their number in its training texts."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ngrams = Ngrams([batch.column(1)[i].values])
+            training = batch.column(2)[i].values.to_numpy(zero_copy_only=False)[ngrams.docs]
+            rows = []
+            for n, (keys, of) in enumerate(zip(ngrams.keys, ngrams.of)):
+                counts = np.bincount(of[training & (of >= 0)], minlength=len(keys)).astype(np.uint32)
+                shards = (keys >> np.uint64(64 - shard_bits)).astype(np.int64) if shard_bits else np.zeros(len(keys), np.int64)
+                for shard in np.unique(shards):
+                    a, b = np.searchsorted(shards, [shard, shard + 1])
+                    rows.append((shard, batch.column(0)[i].as_py(), n, keys[a:b].tobytes(), counts[a:b].tobytes()))
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+            yield pa.RecordBatch.from_arrays(columns, names=["shard", "block", "length", "keys", "counts"])
+
+
+def _answered(asked: pa.Table) -> pa.Table:
+    """Corpus counts for all that was asked of one shard, in the order of the questions.
+
+    `total` and `kinds` add up the shard's n-grams in the first row of each length.
+    """
+    rows = {name: asked[name].to_pylist() for name in ("shard", "block", "length", "keys", "counts")}
+    out = []
+    for length in sorted(set(rows["length"])):
+        own = [i for i, n in enumerate(rows["length"]) if n == length]
+        keys = [np.frombuffer(rows["keys"][i], np.uint64) for i in own]
+        _, found = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(found, weights=np.concatenate([np.frombuffer(rows["counts"][i], np.uint32) for i in own]))
+        stats = int(counts.sum()), int(np.count_nonzero(counts))
+        answers = np.split(counts.astype(np.int64)[found], np.cumsum([len(k) for k in keys])[:-1])
+        for i, answer in zip(own, answers):
+            kind = np.int32 if stats[0] < 2**31 else np.int64
+            out.append((rows["shard"][i], rows["block"][i], length, answer.astype(kind).tobytes(), *stats))
+            stats = 0, 0
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64())
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)],
+                    names=["shard", "block", "length", "counts", "total", "kinds"])
+
+
+class BackoffAutomaton:
+    """States, arcs and failure arcs for the n-grams that the texts of one block may meet.
+
+    State 0 has read nothing that matters; the others are the n-grams seen in training that are
+    shorter than LONGEST_NGRAM.
+    """
 
-        `tokens` is the number of training words, ends of texts included, and `vocabulary` that
-        of distinct ones.
-        """
-        self.tokens = tokens
-        self.level = np.log10(tokens + 0.5 * (vocabulary + 1))
-        ordered = sorted(contexts, key=lambda c: (len(c), c))
-        self.states = {context: i for i, context in enumerate(ordered)}
-        self.next = np.zeros((len(ordered), 256), dtype=np.int32)
-        chances = np.zeros((len(ordered), 256))
-        for i, context in enumerate(ordered):
-            counts = np.zeros(256)
-            for byte, n in contexts[context].items():
-                counts[byte] = n
-            shorter = self.states[context[1:]] if context else None
-            lower = chances[shorter] if context else np.full(256, 1 / 256)
-            seen, total = np.count_nonzero(counts), counts.sum()
-            kept = np.maximum(counts - DISCOUNT, 0)
-            chances[i] = (kept + DISCOUNT * seen * lower) / total if total else lower
-            if context:
-                self.next[i] = self.next[shorter]
-            for byte in range(256):
-                longer = self.states.get(context + bytes([byte]))
-                if longer is not None:
-                    self.next[i, byte] = longer
-        self.weights = np.log10(chances).astype(np.float32)
-        start = bytes([BEGIN]) * LONGEST_CONTEXT
-        while start not in self.states:
-            start = start[1:]
-        self.start = self.states[start]
-
-    def spelling(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of every byte after those before it, and of every text's end."""
-        lengths = np.diff(texts.bounds)
-        pieces = np.maximum(1, -(-lengths // PIECE))
-        owner = np.repeat(np.arange(len(lengths)), pieces)
-        number = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        first = texts.bounds[owner] + number * PIECE
-        size = np.minimum(PIECE, texts.bounds[owner + 1] - first)
-        order = np.argsort(-size, kind="stable")
-        owner, first, size, number = owner[order], first[order], size[order], number[order]
-        state = np.full(len(owner), self.start, dtype=np.int64)
-        inner = np.flatnonzero(number > 0)
-        state[inner] = 0
-        for back in range(LONGEST_CONTEXT, 0, -1):
-            state[inner] = self.next[state[inner], texts.data[first[inner] - back]]
-        spelled = np.zeros(len(texts.data))
-        arcs, weights = self.next.ravel(), self.weights.ravel()
-        open_pieces = len(owner) - np.searchsorted(size[::-1], np.arange(int(size.max(initial=0))), "right")
-        for step, n in enumerate(open_pieces):
-            places = first[:n] + step
-            arc = state[:n] * 256 + texts.data[places]
-            spelled[places] = weights[arc]
-            state[:n] = arcs[arc]
-        ends = np.zeros(len(lengths))
-        last = first + size >= texts.bounds[owner + 1]
-        ends[owner[last]] = self.weights[state[last], END]
-        return spelled, ends
-
-    def word_chances(self, texts: Texts, words: Words, counts: np.ndarray, end_count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of every word and of every text's end, whatever stands before them.
-
-        `counts` says how often each word is in training.
+    def __init__(self, ngrams: Ngrams, counts: list[np.ndarray], level: float):
+        self.words, self.vocabulary = ngrams.of[0], max(1, len(ngrams.keys[0]))
+        self.plain = np.log10(counts[0] + 0.5) - level
+        sizes = [np.count_nonzero(c) for c in counts[:-1]]
+        # By length: the state that each n-gram is, 0 if it never occurs in training.
+        state_of, first = [], 1
+        for c, size in zip(counts, sizes):
+            state_of.append(np.where(c > 0, np.cumsum(c > 0) - 1 + first, 0))
+            first += size
+        self.failure, self.penalty = np.zeros(first, np.int64), np.zeros(first)
+        self.shorter_word = np.zeros(self.vocabulary, np.int64)
+        self.shorter_word[:len(state_of[0])] = state_of[0]
+        arcs, targets, weights, chance = [], [], [], 10**self.plain
+        for n in range(1, len(counts)):
+            # One place in the texts for each n-gram tells its last word and the n-grams within it.
+            at = np.zeros(len(counts[n]), np.int64)
+            whole = np.flatnonzero(ngrams.of[n] >= 0)
+            at[ngrams.of[n][whole]] = whole
+            left, shorter, word = ngrams.of[n - 1][at - 1], ngrams.of[n - 1][at], self.words[at]
+            state, total = state_of[n - 1][left], counts[n - 1][left]
+            chance = (counts[n] + PRIOR * chance[shorter]) / (total + PRIOR)
+            self.penalty[state] = np.log10(PRIOR / (total + PRIOR))
+            if n > 1:
+                self.failure[state] = state_of[n - 2][ngrams.of[n - 2][at - 1]]
+            seen = counts[n] > 0
+            longest = state_of[n] if n < len(counts) - 1 else state_of[n - 1][shorter]
+            arcs.append((state * self.vocabulary + word)[seen])
+            targets.append(longest[seen])
+            weights.append(np.log10(chance[seen]))
+        self.penalty[0] = 0
+        self.arcs, self.targets, self.weights = (np.concatenate(x) for x in (arcs, targets, weights))
+        order = np.argsort(self.arcs)
+        self.arcs, self.targets, self.weights = self.arcs[order], self.targets[order], self.weights[order]
+
+    def read(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states, and the log10 probabilities of the words read."""
+        state, weight, after = state.copy(), np.zeros(len(word)), self.shorter_word[word]
+        going = np.arange(len(word))
+        while len(going):
+            wanted = state[going] * self.vocabulary + word[going]
+            place = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            found = self.arcs[place] == wanted if len(self.arcs) else np.zeros(len(going), bool)
+            weight[going[found]] += self.weights[place[found]]
+            after[going[found]] = self.targets[place[found]]
+            going = going[~found]
+            weight[going] += self.penalty[state[going]]
+            at_end = going[state[going] == 0]
+            weight[at_end] += self.plain[word[at_end]]
+            going = going[state[going] > 0]
+            state[going] = self.failure[state[going]]
+        return after, weight
+
+    def traverse(self, starts: np.ndarray) -> np.ndarray:
+        """log10 probability of every word but the starts of texts, 0 for those.
+
+        Long texts are read by several readers side by side.  A state depends on the last words
+        alone, so each reader begins a few words early and comes into its first state by reading.
         """
-        spelled, ends = self.spelling(texts)
-        # A word is spelled up to and including what ends it.
-        until = np.concatenate([[0.0], np.cumsum(spelled)])
-        closing = words.ends >= texts.bounds[words.docs + 1]
-        letters = until[np.where(closing, words.ends, words.ends + 1)] - until[words.starts]
-        letters += np.where(closing, ends[words.docs], 0.0)
-        chance = lambda count, spelling: (
-            (1 - SPELLED) * (count + 0.5) / 10**self.level + SPELLED * 10 ** np.maximum(spelling, -300.0))
-        return chance(counts, letters), chance(end_count, ends)
-
-
-def learn_backoff(training: DataFrame, text_column: str = "text") -> BackoffModel:
-    """Learns word frequencies and spelling from every row; null texts count as empty ones.
-
-    Only byte contexts frequent enough to be states reach the driver.
-    """
-    checkpoint_root(training.sparkSession)
-    counted = (
-        training.select(text_column).mapInArrow(_training_counts, "word boolean, key long, n long")
-        .groupBy("word", "key").agg(F.sum("n").alias("n")).checkpoint()
-    )
-    totals = {row["word"]: row for row in counted.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
-    tokens, vocabulary = (totals[True]["n"], totals[True]["kinds"]) if totals else (0, 0)
-    total = totals[False]["n"] if totals else 0
-    grams = counted.filter("not word").select(F.col("key").alias("gram"), "n")
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(LONGEST_CONTEXT))).alias("length")
-    arcs = grams.select(lengths, "gram", "n").select(
-        "length", (F.col("gram") % 256).alias("byte"), "n",
-        F.expr("shiftright(gram, 8) & (shiftleft(1L, 8 * length) - 1)").alias("context"))
-    contexts = (
-        arcs.groupBy("length", "context", "byte").agg(F.sum("n").alias("n"))
-        .groupBy("length", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("arcs"))
-        .filter((F.col("total") >= CONTEXT_SHARE * total) | (F.col("length") == 0))
-        .select("length", "context", "arcs").toArrow()
-    )
-    found = {b"": {}}
-    for length, context, following in zip(*(contexts[c].to_pylist() for c in ("length", "context", "arcs"))):
-        found[context.to_bytes(length, "big")] = {arc["byte"]: arc["n"] for arc in following}
-    return BackoffModel(found, tokens, vocabulary)
-
-
-#: Characters of the texts that share one list of counts; a task holds the n-grams of one block.
-BLOCK_CHARS = 4_000_000
+        n = len(self.words)
+        out, lead = np.zeros(n), LONGEST_NGRAM - 1
+        lengths = np.diff(starts, append=n)
+        readers = -(-lengths // STRIDE)
+        begin = np.repeat(starts, readers)
+        number = np.arange(len(begin)) - np.repeat(np.cumsum(readers) - readers, readers)
+        first = begin + number * STRIDE
+        last = np.minimum(first + STRIDE, begin + np.repeat(lengths, readers))
+        place = np.maximum(first - lead, begin)
+        order = np.argsort(place - last, kind="stable")
+        first, last, place, begin = first[order], last[order], place[order], begin[order]
+        state = np.zeros(len(place), np.int64)
+        while len(place := place[:(going := int(np.count_nonzero(place < last[:len(place)])))]):
+            state, weight = self.read(state[:going], self.words[place])
+            counted = (place >= first[:going]) & (place > begin[:going])
+            out[place[counted]] = weight[counted]
+            place = place + 1
+        return out
+
+
+def _scored(batches: Iterator[pa.RecordBatch], level: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ngrams = Ngrams([batch.column(1)[i].values])
+            answers = sorted(batch.column(2)[i].as_py(), key=lambda a: (a["length"], a["shard"]))
+            counts = []
+            for n, keys in enumerate(ngrams.keys):
+                parts = [a["counts"] for a in answers if a["length"] == n]
+                wide = len(keys) and sum(map(len, parts)) == 8 * len(keys)
+                counts.append(np.frombuffer(b"".join(parts), np.int64 if wide else np.int32).astype(np.int64))
+            automaton = BackoffAutomaton(ngrams, counts, level)
+            starts = np.searchsorted(ngrams.docs, np.arange(ngrams.texts))
+            tokens = np.ones(len(ngrams.docs), bool)
+            tokens[starts] = False
+            of, known = ngrams.docs[tokens], counts[0][ngrams.of[0][tokens]] > 0
+            add = lambda weights: pa.array(np.bincount(of, weights=weights, minlength=ngrams.texts))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[i].values, add(None), add(known).cast(pa.int64()), add(automaton.plain[ngrams.of[0][tokens]]),
+                 add(automaton.traverse(starts)[tokens])], names=["others", "n_tokens", "n_known", "base_score", "score"])
 
 
-def _block_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and n-grams of each block with their number in training texts, zeros included.
+def score_texts(docs: DataFrame, training_column: str, text_column: str = "text") -> DataFrame:
+    """`docs` without its text, scored by a model of the rows marked in the boolean `training_column`.
 
-    `state` is the state that an n-gram leaves, and null for single words.  Rows are distinct
-    within some megabytes of text, not within a block.
-    """
-    for batch in batches:
-        block, training = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        for texts in text_slices(batch.column(2)):
-            hashes, docs, grams = _ngrams(word_hashes(texts), len(texts.bounds) - 1)
-            owners, weights = block[docs + texts.first], training[docs + texts.first]
-            for own in np.unique(owners):
-                inside = owners == own
-                for keys, states in [(hashes, None), *grams]:
-                    found, first, places = np.unique(keys[inside], return_index=True, return_inverse=True)
-                    counts = np.bincount(places, weights=weights[inside], minlength=len(found)).astype(np.int64)
-                    left = pa.nulls(len(found), pa.int64()) if states is None else pa.array(states[inside][first].view(np.int64))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), own)), pa.array(found.view(np.int64)), left, pa.array(counts)],
-                        names=["block", "key", "state", "n"])
-
-
-def _block_scores(docs: pa.Table, ngrams: pa.Table, model) -> pa.Table:
-    """Word statistics and scores of one block's documents, given the corpus counts of its n-grams.
-
-    `ngrams` has the `count` of each word and n-gram (`kinds` is null), and for each state how many
-    words followed it and how many `kinds` of them.  What never occurs in training may be missing.
-    """
-    def table(rows: pa.Table):
-        known, first = np.unique(rows["key"].to_numpy(), return_index=True)
-        known = np.append(known, np.iinfo(np.int64).max)
-
-        def look_up(hashes: np.ndarray, column: str) -> np.ndarray:
-            places = np.searchsorted(known, hashes.view(np.int64))
-            return np.where(known[places] == hashes.view(np.int64), np.append(rows[column].to_numpy()[first], 0)[places], 0)
-
-        return look_up
-
-    is_count = pc.is_null(ngrams["kinds"])
-    arcs, states = table(ngrams.filter(is_count)), table(ngrams.filter(pc.invert(is_count)))
-    count_of = lambda hashes: arcs(hashes, "count")
-    end_count = int(count_of(np.array([_END_WORD]))[0])
-    n_tokens, n_known, base_score, scores = [], [], [], []
-    for chunk in docs["text"].chunks:
-        for texts in text_slices(chunk):
-            found, n = word_hashes(texts), len(texts.bounds) - 1
-            seen = count_of(found.hashes)
-            n_tokens.append(np.bincount(found.docs, minlength=n) + 1)
-            n_known.append(np.bincount(found.docs[seen > 0], minlength=n) + int(end_count > 0))
-            base_score.append(np.bincount(found.docs, weights=np.log10(seen + 0.5) - model.value.level, minlength=n)
-                           + np.log10(end_count + 0.5) - model.value.level)
-            words, ends = model.value.word_chances(texts, found, seen, end_count)
-            _, owners, grams = _ngrams(found, n)
-            chances = np.insert(words, np.searchsorted(found.docs, np.arange(n), "right"), ends)
-            for keys, left in grams:
-                total, kinds = states(left, "count"), states(left, "kinds")
-                kept = np.maximum(count_of(keys) - NGRAM_DISCOUNT, 0)
-                chances = np.where(total > 0, (kept + NGRAM_DISCOUNT * kinds * chances) / np.maximum(total, 1), chances)
-            scores.append(np.bincount(owners, weights=np.log10(chances), minlength=n))
-    out = docs.drop_columns(["text", "block"])
-    for name, values in (("n_tokens", np.concatenate(n_tokens)), ("n_known", np.concatenate(n_known)),
-                         ("base_score", np.concatenate(base_score)), ("score", np.concatenate(scores))):
-        out = out.append_column(name, pa.array(values))
-    return out
-
-
-def score_texts(docs: DataFrame, model: BackoffModel, training_column: str, text_column: str = "text") -> DataFrame:
-    """`docs` without its text, scored by a model of the rows marked as training.
-
-    `model` has been learned from the same rows; their n-grams are counted here.
-
-    Adds `score`, the log10 probability of the text's words and its end, with A-Z lower-cased;
-    null texts are empty.  For comparison it adds `n_tokens` (words and one end mark), `n_known` (those seen in training),
+    Adds `score`, the log10 probability of the text's words and its end, with A-Z lower-cased.
+    For comparison it adds `n_tokens` (words and one end mark), `n_known` (those seen in training),
     `train_tokens` (all training tokens) and `base_score`, the sum of
     log10((c + 0.5) / (N + 0.5 * (V + 1))) with a token's count c, N training tokens and V
-    distinct ones.  Words and n-grams grow with the corpus, so they are never gathered in one
-    place: texts are dealt into blocks, and each block receives the counts of its own n-grams.
-    Columns that have one of the added names are replaced.
+    distinct ones.  Columns that have one of the added names are replaced.
+
+    Null texts are empty and null marks false; repeated rows count each time.  Without training
+    rows nothing tells words apart and all scores are 0; an empty table stays empty.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    added = ["n_tokens", "n_known", "base_score", "score", "block", "train_tokens"]
-    docs = docs.withColumnRenamed(text_column, "text").drop(*(c for c in added if c != training_column))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(chars // BLOCK_CHARS + 1)
-    kept = [c for c in docs.columns if c != "text"]
-    dealt = docs.select(
-        F.pmod(F.xxhash64("text", *kept), F.lit(blocks)).alias("block"), "text", *kept
-    ).repartition(blocks, "block")
-    requests = dealt.select("block", F.col(training_column).cast("int"), "text").mapInArrow(
-        _block_ngrams, "block long, key long, state long, n long")
-    counts = requests.select("block", "key", "state", F.expr("sum(n) over (partition by key)").alias("count"),
-                             F.expr("row_number() over (partition by key order by block)").alias("place"))
-    counts = counts.checkpoint()
-    # Every n-gram counts once for the state it leaves, however many blocks ask for it.
-    states = counts.filter("place = 1 and count > 0 and state is not null").groupBy("state").agg(
-        F.sum("count").alias("count"), F.count("*").alias("kinds"))
-    asked = counts.filter("state is not null").select("block", "state").distinct()
-    counted = counts.filter("count > 0").select("block", "key", "count", F.lit(None).cast("long").alias("kinds")).unionByName(
-        asked.join(states, "state").select("block", F.col("state").alias("key"), "count", "kinds"))
-    types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    found = dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
-        partial(_block_scores, model=spark.sparkContext.broadcast(model)),
-        f"{types}, n_tokens long, n_known long, base_score double, score double")
-    return found.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "ngram_counts")
+    added = ("n_tokens", "n_known", "base_score", "score", "train_tokens")
+    kept = [c for c in docs.columns if c != text_column and (c not in added or c == training_column)]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("others"), F.col(text_column).alias("text"),
+                       F.coalesce(F.col(training_column), F.lit(False)).alias("training"))
+    others = rows.schema["others"].dataType
+    packed = T.StructType([T.StructField("others", T.ArrayType(others)), T.StructField("texts", T.ArrayType(T.StringType())),
+                           T.StructField("training", T.ArrayType(T.BooleanType()))])
+    # Written once, so that a block has the same number whenever it is read again.
+    rows.mapInArrow(_packed, packed).withColumn("block", F.monotonically_increasing_id()).write.option(
+        "compression", "zstd").parquet(f"{folder}/blocks")
+    blocks = spark.read.schema(packed.add("block", T.LongType())).parquet(f"{folder}/blocks")
+    chars = blocks.agg(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda s, t: s + F.coalesce(F.length(t), F.lit(0))))).first()[0]
+    bits = max(4, int((chars or 0) // SHARD_CHARS).bit_length())
+    asked = blocks.select("block", "texts", "training").mapInArrow(partial(_asked, shard_bits=bits), ASKED)
+    asked.repartition(1 << bits, "shard").groupBy("shard").applyInArrow(_answered, ANSWERED).write.parquet(f"{folder}/counts")
+    counts = spark.read.schema(ANSWERED).parquet(f"{folder}/counts")
+    totals = counts.filter("length = 0").agg(F.sum("total"), F.sum("kinds")).first()
+    # The starts of texts are counted as words before others, but are no tokens.
+    begun = blocks.agg(F.sum(F.size(F.filter("training", lambda t: t)))).first()[0] or 0
+    tokens, vocabulary = (totals[0] or 0) - begun, (totals[1] or 0) - (begun > 0)
+    answers = counts.groupBy("block").agg(F.collect_list(F.struct("length", "shard", "counts")).alias("answers"))
+    result = T.StructType([T.StructField("others", others), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+                           T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
+    level = float(np.log10(tokens + 0.5 * (vocabulary + 1)))
+    scored = blocks.join(answers, "block").select("others", "texts", "answers").mapInArrow(partial(_scored, level=level), result)
+    return scored.select("others.*", "n_tokens", "n_known", "base_score", "score", F.lit(tokens).cast("long").alias("train_tokens"))

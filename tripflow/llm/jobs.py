@@ -56,11 +56,10 @@ def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """log10 probability of every document under models of four fifths of them."""
+    """log10 probability of every document under an n-gram model of four fifths of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", _remainder(5, 1).alias("held_out"), "text")
     docs = docs.withColumn("training", ~F.col("held_out"))
-    model = backoff_model.learn_backoff(docs.filter("training"))
-    return backoff_model.score_texts(docs, model, "training").select(
+    return backoff_model.score_texts(docs, "training").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
