@@ -25,9 +25,9 @@ from tripflow.llm.tokens import WHITE_SPACE
 _MARKS = np.isin(np.arange(256), list(b".,;:!?)(*%#&/-_=@\""))
 _LETTERS = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
 #: Text encoded at once; a longer document is taken alone, whole.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 #: Token ids of known pieces that a worker remembers, give or take one slice's.
-REMEMBERED_IDS = 3_000_000
+REMEMBERED_IDS = 500_000
 #: Stands between pieces that are encoded in one call.
 SEPARATOR = "<|end of piece|>"
 

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text worked on at once; a longer document is taken alone, whole.
-SLICE_BYTES = 1 << 21
+#: Text and documents worked on at once; a longer document is taken alone, whole.
+SLICE_BYTES = 1 << 19
+SLICE_DOCUMENTS = 1024
 
 
 def _byte_mask(codes) -> np.ndarray:
@@ -56,20 +57,20 @@ class Words(NamedTuple):
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
-    """The column in runs of about `limit` bytes, A-Z lower-cased; null counts as empty."""
+    """The column in runs of about `limit` bytes or SLICE_DOCUMENTS, A-Z lower-cased; null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
-        last = min(last, len(column))
+        last = min(last, first + SLICE_DOCUMENTS, len(column))
         yield Texts(first, ASCII_LOWER[data[bounds[first]:bounds[last]]],
                     bounds[first:last + 1] - bounds[first])
         first = last
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(length: int, step: np.uint64) -> np.ndarray:
     table = np.full(length, step, dtype=np.uint64)
     table[0] = 1
@@ -77,8 +78,9 @@ def _powers(length: int, step: np.uint64) -> np.ndarray:
 
 
 def powers(length: int, step: np.uint64) -> np.ndarray:
-    """`step ** i` modulo 2**64; tables are kept for lengths rounded up to a power of two."""
-    return _powers(1 << max(10, int(length - 1).bit_length()), step)[:length]
+    """`step ** i` modulo 2**64; a table is kept for what usual slices need."""
+    usual = 2 * SLICE_BYTES
+    return _powers(usual, step)[:length] if length <= usual else _powers.__wrapped__(length, step)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
