@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from tripflow.llm.tokens import mixed, text_slices, word_hashes
 from tripflow.session import work_dir
 
-#: Words of the longest n-gram.
-LONGEST_NGRAM = 3
+#: Words of the longest n-gram.  Every further word takes about as much disk again as the texts, twice over.
+LONGEST_NGRAM = 2
 #: Weight of the shorter n-grams, in occurrences of a state.
 PRIOR = 2.0
 #: Characters of the texts that are scored together; a longer document is a block of its own.
