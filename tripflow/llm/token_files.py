@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,9 @@ from tripflow.llm.tokens import WHITE_SPACE
 _MARKS = np.isin(np.arange(256), list(b".,;:!?)(*%#&/-_=@\""))
 _LETTERS = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
 #: Text encoded at once; a longer document is taken alone, whole.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 #: Token ids of known pieces that a worker remembers, give or take one slice's.
-REMEMBERED_IDS = 500_000
+REMEMBERED_IDS = 300_000
 #: Stands between pieces that are encoded in one call.
 SEPARATOR = "<|end of piece|>"
 
@@ -57,13 +57,18 @@ class Encoder:
     """Token ids of texts; remembers the pieces it has seen."""
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer, self.joined = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        self.tokenizer_json, self.joined = tokenizer_json, Tokenizer.from_str(tokenizer_json)
         self.joined.add_special_tokens([SEPARATOR])
         self.between = self.joined.token_to_id(SEPARATOR)
         # A text that spells out a special token is encoded in one go.
         self.specials = [x.content for x in self.joined.get_added_tokens_decoder().values()]
         self._forget()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Knows nothing of the separator; only texts that spell it out need this one."""
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
