@@ -7,6 +7,7 @@ share out the stripes.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache, partial
@@ -25,9 +26,9 @@ from tripflow.llm.tokens import WHITE_SPACE
 _MARKS = np.isin(np.arange(256), list(b".,;:!?)(*%#&/-_=@\""))
 _LETTERS = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
 #: Text encoded at once; a longer document is taken alone, whole.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 22
 #: Token ids of known pieces that a worker remembers, give or take one slice's.
-REMEMBERED_IDS = 300_000
+REMEMBERED_IDS = 3_000_000
 #: Stands between pieces that are encoded in one call.
 SEPARATOR = "<|end of piece|>"
 
@@ -57,6 +58,8 @@ class Encoder:
     """Token ids of texts; remembers the pieces it has seen."""
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs a worker per core; threads of their own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer_json, self.joined = tokenizer_json, Tokenizer.from_str(tokenizer_json)
         self.joined.add_special_tokens([SEPARATOR])
         self.between = self.joined.token_to_id(SEPARATOR)
