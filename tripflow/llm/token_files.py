@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripflow.llm.tokens import WHITE_SPACE
+from tripflow.llm.tokens import WHITE_SPACE, release_memory
 
 #: Byte-level vocabularies split texts before white space, and between a letter and one of
 #: these marks, so a text can be cut there and each distinct piece encoded once.
@@ -122,6 +122,7 @@ def _encoder(tokenizer_json: str) -> Encoder:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    release_memory()
     encode = _encoder(tokenizer_json)
     for batch in batches:
         texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
@@ -135,6 +136,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int
                 n = min(500, last - i)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(i, n), lists.slice(i - first, n)], names=["id", "token_ids"])
+            del ids, bounds, lists
+            release_memory()
             first = last
 
 

@@ -7,6 +7,7 @@ are ASCII, so UTF-8 sequences are never split.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -70,6 +71,17 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         first = last
 
 
+def release_memory() -> None:
+    """Gives memory that this Python worker no longer uses back to the system.
+
+    Spark keeps workers for later tasks, and the C library keeps what they free.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @lru_cache(maxsize=2)
 def _powers(length: int, step: np.uint64) -> np.ndarray:
     table = np.full(length, step, dtype=np.uint64)
