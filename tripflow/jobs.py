@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import approx, dashboards, fleet, manifest, models, quality, retries, runlog, zones
 from tripflow.operators.cleaning import clean_trips, preview
-from tripflow.plans import pipeline
+from tripflow.plans import pipeline, publishing
 from tripflow.rules import ALERT_SCHEMA, JOB_RUN_SCHEMA, RAW_TRIP_SCHEMA, TripRules
 from tripflow.session import lasting_dir, work_dir
 from tripflow.sources.catalog import catalog_folder
@@ -26,6 +26,8 @@ DEFAULT_RUN_DATE = dt.date(2024, 2, 15)
 
 # Catalog table of the processed trips, one partition per run date.
 PROCESSED_TABLE = "processed_trips"
+# Catalog table of the batches that passed the size check.
+CHECKED_TABLE = "checked_trips"
 # Catalog table of the zone lookup.
 ZONES_TABLE = "zone_lookup"
 
@@ -103,6 +105,11 @@ def load_conforming_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                           raw_trips(spark, data_dir), work_dir(spark, "conforming"))
 
 
+def publish_checked_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows the dashboards only batches of a usual size and holds the others back for review."""
+    return publishing.publish_checked_batches(spark, raw_trips(spark, data_dir), lasting_dir(spark, CHECKED_TABLE), CHECKED_TABLE)
+
+
 def preview_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 processed trips by trip_id and run_date."""
     return preview(processed_trips(spark, data_dir), 100, ["trip_id", "run_date"])
@@ -118,6 +125,12 @@ def batch_content_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.batch_content_drift(raw_trips(spark, data_dir))
 
 
+def projected_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup date so far, and how many to expect once late batches are in."""
+    newest = raw_trips(spark, data_dir).agg(F.max("run_date")).first()[0]
+    return quality.projected_daily_trips(processed_trips(spark, data_dir), newest)
+
+
 def trips_under_way_hourly(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """For each hour, the most trips on the road at one moment, when that was, and the mean."""
     return fleet.trips_under_way_hourly(clean_trips(raw_trips(spark, data_dir), rules), rules.start, rules.end)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,3 +253,30 @@ def batch_content_drift(raw: DataFrame, columns: tuple[str, ...] = CODED_COLUMNS
     apart = F.abs(F.col("now") / F.col("rows") - F.try_divide(F.col("before"), F.col("previous_rows")))
     return (seen.join(totals, ["run_date", "column"]).groupBy("run_date", "column", "rows", "previous_rows")
             .agg((F.sum(apart) / 2).alias("drift")))
+
+
+def projected_daily_trips(processed: DataFrame, newest: dt.date | None) -> DataFrame:
+    """Trips per pickup date so far, and how many to expect once late batches are in.
+
+    `newest` is the latest run date loaded.  From one day of waiting to the next, a pickup date's
+    trips grow as they did for all dates old enough to tell; a date is still to go through the
+    growth of every wait beyond its age.
+    """
+    arrivals = processed.groupBy("trip_id", "pickup_date").agg(F.min("run_date").alias("arrived_on"))
+    wait = F.greatest(F.date_diff("arrived_on", "pickup_date"), F.lit(0))
+    # One row per pickup date and wait.
+    counts = arrivals.groupBy("pickup_date", wait.alias("wait")).agg(F.count("*").alias("trips"))
+    age = F.date_diff(F.lit(newest).cast("date"), F.col("pickup_date"))
+
+    # No trip has waited longer than its pickup date is old.  So the trips that dates of age k or more
+    # had before day k are all their trips, less those that waited k days or more.
+    none = F.lit(0).cast("bigint")
+    days = counts.select(age.alias("day"), F.col("trips").alias("of_age"), none.alias("waited")).union(
+        counts.select("wait", none, "trips")).groupBy("day").agg(F.sum("of_age").alias("of_age"), F.sum("waited").alias("waited"))
+    older = Window.partitionBy(F.lit(1)).orderBy(F.desc("day"))
+    days = days.withColumn("before", F.sum(F.col("of_age") - F.col("waited")).over(older))
+    growth = F.when((F.col("day") >= 1) & (F.col("before") > 0), (F.col("before") + F.col("waited")) / F.col("before")).otherwise(1.0)
+    to_come = F.coalesce(F.product(growth).over(older.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+    dates = counts.groupBy("pickup_date").agg(F.sum("trips").alias("arrived")).withColumn("day", age)
+    return dates.join(days.select("day", to_come.alias("to_come")), "day").select(
+        "pickup_date", "arrived", (F.col("arrived") * F.col("to_come")).alias("expected"))

@@ -83,6 +83,12 @@ def append_to_table(df: DataFrame, out: str, checkpoint: str) -> None:
     _run(df.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
+def raw_file_stream(spark: SparkSession, raw_root: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """The raw files of all run dates' folders as a stream, with the `run_date` that each folder names."""
+    raw = read_stream(spark, f"{raw_root.rstrip('/')}/*", schema, max_files=max_files)
+    return raw.withColumn("run_date", F.to_date(F.regexp_extract(F.col("_metadata.file_path"), RUN_DATE_FOLDER, 1)))
+
+
 def ingest_new_files(spark: SparkSession, raw_root: str, out_root: str, checkpoint: str,
                      schema: T.StructType, rules: TripRules = TripRules(),
                      max_files: int | None = None) -> DataFrame:
@@ -95,9 +101,7 @@ def ingest_new_files(spark: SparkSession, raw_root: str, out_root: str, checkpoi
     files were processed, so a restart or a rerun with nothing new adds no rows.
     Returns the whole output table.
     """
-    raw = read_stream(spark, f"{raw_root.rstrip('/')}/*", schema, max_files=max_files)
-    raw = raw.withColumn("run_date", F.to_date(F.regexp_extract(F.col("_metadata.file_path"), RUN_DATE_FOLDER, 1)))
-    append_to_table(process_trips(raw, rules), out_root, checkpoint)
+    append_to_table(process_trips(raw_file_stream(spark, raw_root, schema, max_files), rules), out_root, checkpoint)
     return spark.read.parquet(out_root)
 
 
