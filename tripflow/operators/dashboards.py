@@ -227,16 +227,40 @@ def top_routes(processed: DataFrame, k: int = 20) -> DataFrame:
             .select("rank", "pulocationid", "dolocationid", "trips", (F.col("trips") / total).alias("share")))
 
 
-def zone_pair_fare_per_distance(processed: DataFrame) -> DataFrame:
-    """Per id pair: trips, exact median and mean of the amount per distance unit,
-    for route-level pricing checks.
+def exact_medians(df: DataFrame, keys: tuple[str, ...], value: str) -> DataFrame:
+    """The exact median of `value` per `keys`, however many distinct values a busy key has.
 
-    The exact median keeps one count per distinct value of the route, so a busy
-    route costs memory in its distinct fares per unit, not in its trips.
+    Values are counted and ranged over all tasks, so a busy key is spread over several.  The
+    counts of the ranges before then tell which one holds the middle.  NULL values don't count; keys
+    without any other value are left out, and NULL keys are keys of their own.
     """
-    return (_routes(processed).groupBy(*ROUTE)
-            .agg(_n().alias("trips"), F.median("cost_per_km").alias("median_cost_per_km"),
-                 F.avg("cost_per_km").alias("mean_cost_per_km")))
+    checkpoint_root(df.sparkSession)
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("value")).agg(_n().alias("n"))
+    # Stored, so that a repeated task can't cut the ranges elsewhere.
+    ranged = counted.repartitionByRange(*keys, "value").withColumn("range", F.spark_partition_id()).checkpoint()
+    by_key = Window.partitionBy(*keys)
+    ranges = ranged.groupBy(*keys, "range").agg(F.sum("n").alias("own")).withColumns({
+        "before": F.sum("own").over(by_key.orderBy("range")) - F.col("own"), "total": F.sum("own").over(by_key)})
+    # Of an even number of values, the two in the middle.
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = ranges.where((F.col("before") < high) & (F.col("before") + F.col("own") >= low))
+    same = F.col("r.range") == F.col("m.range")
+    for key in keys:
+        same &= F.col(f"r.{key}").eqNullSafe(F.col(f"m.{key}"))
+    held = ranged.alias("r").join(middle.alias("m"), same).select("r.*", "before", "total")
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "range").orderBy("value"))
+    held = held.withColumn("upto", upto)
+    return held.where((F.col("upto") >= low) & (F.col("upto") - F.col("n") < high)).groupBy(*keys).agg(
+        ((F.min("value") + F.max("value")) / 2).alias("median"))
+
+
+def zone_pair_fare_per_distance(processed: DataFrame) -> DataFrame:
+    """Per id pair: trips, exact median and mean of the amount per distance unit,
+    for route-level pricing checks."""
+    routes = _routes(processed)
+    means = routes.groupBy(*ROUTE).agg(_n().alias("trips"), F.avg("cost_per_km").alias("mean_cost_per_km"))
+    return means.join(exact_medians(routes, ROUTE, "cost_per_km"), list(ROUTE), "left").select(
+        *ROUTE, "trips", F.col("median").alias("median_cost_per_km"), "mean_cost_per_km")
 
 
 def route_distance_median(processed: DataFrame) -> DataFrame:
