@@ -93,6 +93,23 @@ def test_catch_up_replaces_only_what_needs_loading(spark, tmp_path, new_work_fol
     assert matrix([every[0]]) == [("A", "B", 5, 5)] and matrix([every[1]]) == [("A", "B", 3, 5)]
 
 
+def test_replacing_dates_computes_each_row_once(spark, tmp_path):
+    """Made-up days: 1 gets a repeated row, 2 loses its only one, 3 is left alone, one row has no date."""
+    day = lambda n: dt.date(2024, 1, n)
+    write = lambda rows, dates: files.replace_dates(rows, f"{tmp_path}/days", dates)
+    stored = lambda: sorted((r["trip_id"], r["run_date"]) for r in spark.read.schema("trip_id int, run_date date").parquet(f"{tmp_path}/days").collect())
+    write(spark.createDataFrame([(n, day(n)) for n in (1, 2, 3)], "trip_id int, run_date date"), [])
+    computed = spark.sparkContext.accumulator(0)
+    dated = F.udf(lambda date: computed.add(1) or date, "date").asNondeterministic()
+    rows = spark.createDataFrame([(5, day(1)), (5, day(1)), (6, None)], "trip_id int, run_date date")
+    write(rows.withColumn("run_date", dated("run_date")), [day(1), day(2), day(2)])
+    assert computed.value == 3
+    assert stored() == [(3, day(3)), (5, day(1)), (5, day(1)), (6, None)]
+    # Rows that turn out to be none only while the write runs.
+    write(rows.join(spark.range(9).where("id > 8"), rows["trip_id"] == F.col("id")).drop("id"), [day(1)])
+    assert stored() == [(3, day(3)), (6, None)]
+
+
 def test_a_backfill_without_valid_trips_lists_empty_dates(spark, tmp_path):
     raw = _raw(spark, [(1, 1, 0.0, "a"), (2, 2, 0.0, "b")])
     spark.sql("DROP TABLE IF EXISTS all_filtered")

catch_up_load: compute loaded rows once

Symptom: replacing run dates in a table read and cleaned the same trips a second time after writing them.
Evidence: over 0.10 GB of trips the job read 22,270,691 rows; two of its queries only asked which dates had rows, and read 3,333,912 and about 1,434,000 of them.
Fix: replace_dates notes the dates while it writes them, so nothing is computed again to find the dates that must be emptied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 837 s, shuffle 6.08 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.63 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3936 -> 3776 s, shuffle 36.46 -> 36.46 GB, spill 0.00 -> 0.00 GB, read 22.87 -> 15.80 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 1036 -> 915 s, shuffle 6.03 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.63 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,15 +188,18 @@ def write_daily_parquet(df: DataFrame, root: str, run_date: dt.date, mode: str =
 def replace_dates(df: DataFrame, root: str, dates: list[dt.date]) -> None:
     """Makes the rows of `df` the only ones of these run dates; all other dates stay.
 
-    One write replaces every date that has rows.  Dates that have none are then emptied, so a
-    reader never finds a date missing that is about to be replaced.
+    One write replaces every date that has rows, and notes which dates those are, so the rows are
+    computed once.  Dates that have none are then emptied, so a reader never finds a date missing
+    that is about to be replaced.
     """
-    (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(root))
-    # One row per run date.
-    filled = {row[0] for row in df.select("run_date").distinct().collect()}
-    for date in sorted(set(dates) - filled):
-        write_daily_parquet(df.limit(0), root, date)
+    # Noted after the rebalance: adaptive execution drops an exchange without rows, and all that lies below it.
+    written = Observation()
+    (df.hint("rebalance", "run_date").observe(written, F.collect_set("run_date").cast("string").alias("dates"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(root))
+    filled = written.get["dates"]
+    for date in sorted(set(dates)):
+        if date.isoformat() not in filled:
+            write_daily_parquet(df.limit(0), root, date)
 
 
 def write_partitioned(df: DataFrame, path: str, keys: tuple[str, ...] = ("pickup_date",),
