@@ -104,3 +104,22 @@ def test_each_trip_enters_once_however_files_are_grouped(spark, kept_trip, tmp_p
     # Within one run date, the later of the two tables knows more trips.
     latest = max(kept, key=lambda df: tuple(df.agg(F.max("last_passed"), F.count("*")).first()))
     assert {r["trip_id"] for r in latest.collect()} == {t for t, day, _ in expected if (newest - day).days <= 7}
+
+
+def test_memory_follows_the_newest_run_date(spark, kept_trip, tmp_path, monkeypatch):
+    """Made-up landings, in turn: in order, late, redelivered only, without valid trips, in order again."""
+    landings = [(0, [1, 2]), (10, [3, 3]), (2, [1, 4]), (10, [3]), (11, []), (17, [5])]
+    known = [{1: 0, 2: 0}, {3: 10}, {3: 10}, {3: 10}, {3: 10}, {3: 10, 5: 17}]
+    looked_up, first = [], type(kept_trip).first
+    monkeypatch.setattr(type(kept_trip), "first", lambda df: looked_up.extend(df.inputFiles()) or first(df))
+    for batch, (day, trips) in enumerate(landings):
+        date = DAY + dt.timedelta(days=day)
+        rows = _trips(spark, kept_trip, [(trip, date, f"file-{batch}", 9.0) for trip in trips or [6]]).drop("run_date")
+        rows = rows if trips else rows.withColumn("trip_distance", F.lit(0.0))
+        rows.write.mode("append").parquet(f"{tmp_path}/raw/run_date={date}")
+        out = streaming_trips_once(spark, f"{tmp_path}/raw", FILE_SCHEMA, f"{tmp_path}/out", f"{tmp_path}/memory", f"{tmp_path}/checkpoint")
+        memory = spark.read.parquet(f"{tmp_path}/memory/{batch % 2}").collect()
+        assert {r["trip_id"]: (r["last_passed"] - DAY).days for r in memory} == known[batch]
+    assert sorted((r["trip_id"], (r["run_date"] - DAY).days) for r in out.collect()) == [(1, 0), (1, 2), (2, 0), (3, 10), (4, 2), (5, 17)]
+    # The newest date is known from writing the trips, which are not read again for it.
+    assert looked_up and not [file for file in looked_up if "/out/" in file]

@@ -7,7 +7,7 @@ that each micro-batch replaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,11 +56,15 @@ def streaming_trips_once(spark: SparkSession, raw_root: str, schema: T.StructTyp
         # Batches take turns at two tables, so the one that a batch reads outlives its failure.
         passed = (session.read.schema(PASSED_SCHEMA).parquet(f"{memory}/{(batch_id - 1) % 2}") if batch_id
                   else session.createDataFrame([], PASSED_SCHEMA))
-        first_deliveries(batch, passed, limit_days).select(*columns.columns).write.mode("overwrite").parquet(folder)
+        written = Observation()
+        (first_deliveries(batch, passed, limit_days).select(*columns.columns).observe(written, F.max("run_date").alias("newest"))
+         .write.mode("overwrite").parquet(folder))
         entered = session.read.schema(columns.schema).parquet(folder).select("trip_id", F.col("run_date").alias("last_passed"))
-        known = passed.union(entered)
-        newest = F.lit(known.agg(F.max("last_passed")).first()[0]).cast("date")
-        (known.where(F.date_diff(newest, "last_passed") <= limit_days).groupBy("trip_id").agg(F.max("last_passed").alias("last_passed"))
+        newest = written.get["newest"]
+        # Unless files land late, no earlier trip is newer, and the statistics in the memory's files rule out every row.
+        newer = passed if newest is None else passed.where(F.col("last_passed") > F.lit(newest))
+        newest = F.lit(newer.agg(F.max("last_passed")).first()[0] or newest).cast("date")
+        (passed.union(entered).where(F.date_diff(newest, "last_passed") <= limit_days).groupBy("trip_id").agg(F.max("last_passed").alias("last_passed"))
          .write.mode("overwrite").parquet(f"{memory}/{batch_id % 2}"))
 
     trips = process_trips(raw_file_stream(spark, raw_root, schema, max_files), rules.with_keep("source_file"))
