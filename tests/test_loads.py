@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow import jobs
+from tripflow.operators.zones import pair_counts
 from tripflow.plans import catch_up, pipeline
 from tripflow.rules import DAILY_LOAD_JOB, RAW_FILE_SCHEMA, RAW_TRIP_SCHEMA
 from tripflow.session import WORK_DIR_CONF, lasting_dir
@@ -110,6 +111,25 @@ def test_replacing_dates_computes_each_row_once(spark, tmp_path):
     assert stored() == [(3, day(3)), (6, None)]
 
 
+def test_refreshed_matrix_reads_only_the_counts_that_changed(spark, tmp_path):
+    """Made-up trips, one of them repeated and one without a run date, whose counts are stored for all dates first."""
+    trips = [(1, 7, 8), (1, 7, 8), (2, 7, 8), (2, 8, None), (3, 8, 7), (None, 7, 8)]
+    trips = spark.createDataFrame([(day and dt.date(2024, 1, day), *ids) for day, *ids in trips], "run_date date, pulocationid int, dolocationid int")
+    zones = spark.createDataFrame([(7, "A"), (8, "B"), (8, "C")], "LocationID int, Zone string")
+    spark.sql("DROP TABLE IF EXISTS followed")
+    files.replace_dates(pair_counts(trips, by=("run_date",)), f"{tmp_path}/counts", [])
+    trips.where("run_date <> DATE'2024-01-02'").createOrReplaceTempView("fewer_trips")
+    refresh = lambda *days: catch_up.refresh_matrix(spark, "fewer_trips", [dt.date(2024, 1, n) for n in days], zones, "followed", f"{tmp_path}/counts")
+    rows = lambda matrix: sorted(map(tuple, matrix.collect()), key=str)
+    before = [("A", "B", 4, 4), ("A", "C", 4, 4), ("B", "A", 1, 1), ("B", None, 1, 1), ("C", "A", 1, 1), ("C", None, 1, 1)]
+    assert rows(refresh()) == before
+    unchanged = refresh(1)
+    assert {file.split("/")[-2] for file in unchanged.inputFiles() if "/counts/" in file} == {"run_date=2024-01-01"}
+    assert rows(unchanged) == before
+    # Day 2 has no trips any more.
+    assert rows(refresh(1, 2)) == [("A", "B", 3, 4), ("A", "C", 3, 4), ("B", "A", 1, 1), ("C", "A", 1, 1)]
+
+
 def test_a_backfill_without_valid_trips_lists_empty_dates(spark, tmp_path):
     raw = _raw(spark, [(1, 1, 0.0, "a"), (2, 2, 0.0, "b")])
     spark.sql("DROP TABLE IF EXISTS all_filtered")

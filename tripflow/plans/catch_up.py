trip_matrix_refresh: read unchanged counts once

Symptom: a refresh read the stored counts of every run date twice, before and after recounting, even those of dates that nothing had changed.
Evidence: over 0.10 GB of trips the job read 28,127,787 rows; the second pass over the stored counts read 1,754,712 of them.
Fix: the first pass also sums up the dates that keep their counts. After the recount only the recounted dates are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1343 -> 960 s, shuffle 6.36 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.81 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5545 -> 4076 s, shuffle 37.05 -> 37.06 GB, spill 0.00 -> 0.00 GB, read 23.77 -> 16.69 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 1240 -> 1090 s, shuffle 6.28 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.80 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -87,13 +87,15 @@ def refresh_matrix(spark: SparkSession, trips_table: str, dates: list, zones: Da
     checkpoint_root(spark)
     counts = pair_counts(spark.table(trips_table).where(F.col("run_date").isin(dates)), by=("run_date",))
     declare_table(spark, counts_table, root, counts.schema)
-    pair = ("pulocationid", "dolocationid")
-    stored = lambda column: spark.table(counts_table).groupBy(*pair).agg(F.sum("trips").alias(column))
-    previous = stored("previous").checkpoint()
+    pair, recounted = ("pulocationid", "dolocationid"), F.col("run_date").isin(dates)
+    # Dates that keep their counts are summed up here, and not read again after the others were replaced.
+    stored = spark.table(counts_table).groupBy(*pair).agg(
+        F.sum("trips").alias("previous"), F.sum(F.when(recounted, None).otherwise(F.col("trips"))).alias("trips")).checkpoint()
     if dates:
         replace_dates(counts, root, dates)
         add_dates(spark, counts_table, dates)
-    both = stored("trips").unionByName(previous, allowMissingColumns=True)
+    renewed = spark.table(counts_table).where(recounted).groupBy(*pair).agg(F.sum("trips").alias("trips"))
+    both = renewed.unionByName(stored, allowMissingColumns=True)
     named = attach_zones(both, zones).groupBy("pickup_zone", "dropoff_zone").agg(
         F.sum("trips").alias("trip_count"), F.coalesce(F.sum("previous"), F.lit(0)).alias("previous_count"))
     return named.where("trip_count > 0").select(
