@@ -58,7 +58,7 @@ def _raw(spark, rows: list[tuple]):
     return spark.createDataFrame(full, T.StructType([*RAW_FILE_SCHEMA, *RAW_TRIP_SCHEMA[-2:]]))
 
 
-def test_catch_up_replaces_only_what_needs_loading(spark, tmp_path, new_work_folder):
+def test_catch_up_replaces_only_what_needs_loading(spark, tmp_path, new_work_folder, monkeypatch):
     """Made-up days: 1 was never loaded, 2 got a late file, 3 is up to date, 4 has no valid trip."""
     day = lambda n, hour=1: dt.datetime(2024, 1, n, hour)
     raw = _raw(spark, [(1, 1, 2.0, "a"), (2, 2, 2.0, "b"), (2, 3, 2.0, "late"), (3, 4, 2.0, "c"), (4, 5, 0.0, "d")])
@@ -78,7 +78,12 @@ def test_catch_up_replaces_only_what_needs_loading(spark, tmp_path, new_work_fol
     load = lambda: {r["run_date"].day: tuple(r)[1:] for r in catch_up.catch_up_load(spark, read, plan, "caught_up", folder).collect()}
     done = {1: ("never_loaded", None, 1), 2: ("late_files", day(2, 2), 1), 3: ("up_to_date", day(3, 2), 0), 4: ("never_loaded", None, 1)}
     rows = {1: (0, 1), 2: (1, 2), 3: (2, 2), 4: (0, 0)}
-    assert load() == {n: done[n] + rows[n] for n in done}
+    kept, checkpoint = [], type(raw).checkpoint
+    with monkeypatch.context() as watch:
+        watch.setattr(type(raw), "checkpoint", lambda df: kept.append(df.inputFiles()) or checkpoint(df))
+        assert load() == {n: done[n] + rows[n] for n in done}
+    # The rows after the load are only counted where something was loaded.
+    assert {file.split("/")[-2] for file in kept[-1]} == {f"run_date=2024-01-0{n}" for n in (1, 2, 4)}
     assert load() == {n: done[n] + rows[n][1:] * 2 for n in done}
     assert sorted(r[0] for r in spark.table("caught_up").select("trip_id").collect()) == [1, 2, 3, 4, 9]
     assert [r[0] for r in spark.sql("SHOW PARTITIONS caught_up").collect()] == [f"run_date=2024-01-0{n}" for n in range(1, 5)]

catch_up_load: count only the loaded dates again

Symptom: after loading a few run dates, the load counted the rows of every date in the table again.
Evidence: over 0.10 GB of trips this count covered 3,097,265 rows, of which 1,332,348 lay in loaded dates.
Fix: dates that were not loaded keep the count taken before the load; only the partitions of loaded dates are read again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 837 s, shuffle 6.08 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.63 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3936 -> 3776 s, shuffle 36.46 -> 36.46 GB, spill 0.00 -> 0.00 GB, read 22.87 -> 15.80 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 1036 -> 915 s, shuffle 6.03 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.63 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -69,10 +69,14 @@ def catch_up_load(spark: SparkSession, read_dates: Callable[[list], DataFrame],
     if dates:
         replace_dates(process_trips(read_dates(dates), rules), root, dates)
         add_dates(spark, table, dates)
-    after = partition_row_counts(spark, table).withColumnRenamed("rows", "rows_after").checkpoint()
-    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    # Dates that were not loaded keep their rows, so only the loaded ones are counted again.
+    loaded = F.col("reason") != UP_TO_DATE
+    after = (partition_row_counts(spark, table).where(F.col("run_date").isin(dates))
+             .withColumnRenamed("rows", "rows_after").checkpoint())
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
     return plan.join(before, "run_date", "left").join(after, "run_date", "left").select(
-        *plan.columns, count("rows_before"), count("rows_after"))
+        *plan.columns, count("rows_before").alias("rows_before"),
+        F.when(loaded, count("rows_after")).otherwise(count("rows_before")).alias("rows_after"))
 
 
 def refresh_matrix(spark: SparkSession, trips_table: str, dates: list, zones: DataFrame, counts_table: str,
